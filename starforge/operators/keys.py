@@ -34,20 +34,20 @@ def dense_ids(df: DataFrame, order: str | list[str], id_col: str, num_buckets: i
     ordered = (
         df.repartitionByRange(num_buckets, *cols)
         .sortWithinPartitions(*cols)
-        .withColumn("_bucket", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_bucket").cast("bigint"), 33))
+        .withColumn("__dense_bucket", F.spark_partition_id())
+        .withColumn("__dense_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("__dense_bucket").cast("bigint"), 33))
     )
     ordered = materialize(ordered)
-    sizes = ordered.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = ordered.groupBy("__dense_bucket").agg(F.count(F.lit(1)).alias("__dense_n"))
     offsets = sizes.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"),
-    ).fillna(0, subset=["_offset"])
+        "__dense_bucket",
+        (F.sum("__dense_n").over(Window.orderBy("__dense_bucket").rowsBetween(Window.unboundedPreceding, -1)))
+        .alias("__dense_offset"),
+    ).fillna(0, subset=["__dense_offset"])
     return (
-        ordered.join(F.broadcast(offsets), "_bucket")
-        .withColumn(id_col, (F.col("_offset") + F.col("_pos") + 1).cast(id_type))
-        .drop("_bucket", "_pos", "_offset")
+        ordered.join(F.broadcast(offsets), "__dense_bucket")
+        .withColumn(id_col, (F.col("__dense_offset") + F.col("__dense_pos") + 1).cast(id_type))
+        .drop("__dense_bucket", "__dense_pos", "__dense_offset")
     )
 
 

@@ -28,10 +28,6 @@ def duck_rows(sql: str, data_dir: str | Path):
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return round(v, 6)
     if isinstance(v, decimal.Decimal):
         return v.normalize()
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
@@ -40,25 +36,30 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, repr(x) if x is not None else "") for x in row)
+    """Sort key: non-float values first (exact), floats last (coarsely rounded)."""
+    exact = tuple((x is None, repr(x) if x is not None else "") for x in row if not isinstance(x, float))
+    approx = tuple(round(x, 3) if not math.isnan(x) else 0.0 for x in row if isinstance(x, float))
+    return exact + approx
 
 
-def normalized(rows):
-    out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=_key)
+def _same(u, v) -> bool:
+    if isinstance(u, float) and isinstance(v, float):
+        if math.isnan(u) or math.isnan(v):
+            return math.isnan(u) and math.isnan(v)
+        return math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-9)
+    return u == v
 
 
 def assert_same_rows(spark_df, sql: str, data_dir, ordered: bool = False):
     """The Spark result equals the DuckDB result: same column names, same rows
-    (as multisets, or in order when ``ordered``); floats compared to 6 decimals."""
+    (as multisets, or in order when ``ordered``); floats compared with a relative
+    tolerance of 1e-9."""
     names, expected = duck_rows(sql, data_dir)
     assert spark_df.columns == names, (spark_df.columns, names)
-    got = [tuple(r) for r in spark_df.collect()]
-    if ordered:
-        a = [tuple(_norm(v) for v in r) for r in got]
-        b = [tuple(_norm(v) for v in r) for r in expected]
-    else:
-        a, b = normalized(got), normalized(expected)
+    a = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
+    b = [tuple(_norm(v) for v in r) for r in expected]
+    if not ordered:
+        a, b = sorted(a, key=_key), sorted(b, key=_key)
     assert len(a) == len(b), (len(a), len(b))
-    diffs = [(x, y) for x, y in zip(a, b) if x != y]
+    diffs = [(x, y) for x, y in zip(a, b) if not all(_same(u, v) for u, v in zip(x, y))]
     assert not diffs, diffs[:5]

@@ -8,6 +8,7 @@ from starforge.operators import activity
 from starforge.operators import clean as clean_ops
 from starforge.operators.clean import CLEAN_COLUMNS, PASSTHROUGH_COLUMNS
 from starforge.session import read_table
+from starforge.jobs.staging import CLASSIFIED_STAGING_SQL, _sql_null_token, _sql_strip
 
 
 def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,6 @@ def repeat_complaint_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
-from starforge.jobs.staging import CLASSIFIED_STAGING_SQL, _sql_null_token, _sql_strip  # noqa: E402
 
 
 def _sql_upper_unknown(x: str) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.operators import feed as feed_ops
 from starforge.session import read_table
+from starforge.jobs.staging import _sql_title, _sql_ts
 
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,6 @@ def apply_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
-from starforge.jobs.staging import _sql_title, _sql_ts  # noqa: E402
 
 _DEDUP = "(SELECT * FROM request_updates QUALIFY row_number() OVER (PARTITION BY update_id) = 1)"
 

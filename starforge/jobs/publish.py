@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.jobs.staging import BUILD_FACT_TABLE_SQL
+from starforge.jobs.staging import BUILD_FACT_TABLE_SQL, CLASSIFIED_STAGING_SQL
 from starforge.jobs.warehouse import WH_NAMES, load_warehouse
+from starforge.operators import clean as clean_ops
+from starforge.operators.upsert import upsert_requests
 from starforge.plans import export, layout, views
 from starforge.plans.refresh import refresh_star, warehouse_root
 from starforge.session import read_table, scratch_path
@@ -34,6 +36,12 @@ def flat_extract_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.read_extract(spark, path, flat.schema)
 
 
+def incremental_request_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse fact after merging the cleaned staging extract into it by unique_key."""
+    kept = clean_ops.kept_rows(clean_ops.classify_staging(read_table(spark, data_dir, "request_staging")))
+    return upsert_requests(load_warehouse(spark, data_dir), kept).fact
+
+
 def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registers the five report views over the warehouse; returns each view's row count."""
     views.register_star(load_warehouse(spark, data_dir).tables())
@@ -65,3 +73,38 @@ UNION ALL SELECT 'vw_category_stats', count(DISTINCT category) FROM fc
 UNION ALL SELECT 'vw_top_complaints', least(10, count(DISTINCT complaint_type)) FROM fc
 UNION ALL SELECT 'vw_status_distribution', count(DISTINCT status) FROM wh_service_requests
 UNION ALL SELECT 'vw_category_borough_matrix', count(DISTINCT category) * count(DISTINCT borough_name) FROM fbc"""
+
+INCREMENTAL_REQUEST_UPSERT_SQL = CLASSIFIED_STAGING_SQL + """,
+ct_new AS (SELECT complaint_type, min(src_order) AS fs FROM kept
+           WHERE complaint_type NOT IN (SELECT complaint_type FROM wh_dim_complaint_type) GROUP BY complaint_type),
+ctd AS (SELECT complaint_type, min(complaint_type_id) AS id FROM wh_dim_complaint_type GROUP BY complaint_type
+        UNION ALL
+        SELECT complaint_type, CAST((SELECT max(complaint_type_id) FROM wh_dim_complaint_type)
+                                    + row_number() OVER (ORDER BY fs) AS INTEGER) FROM ct_new),
+b_new AS (SELECT borough, min(src_order) AS fs FROM kept
+          WHERE borough NOT IN (SELECT borough_name FROM wh_dim_borough) GROUP BY borough),
+bd AS (SELECT borough_name AS borough, min(borough_id) AS id FROM wh_dim_borough GROUP BY borough_name
+       UNION ALL
+       SELECT borough, CAST((SELECT max(borough_id) FROM wh_dim_borough) + row_number() OVER (ORDER BY fs) AS INTEGER)
+       FROM b_new),
+u AS (SELECT k.src_order, k.unique_key, k.created_date, k.closed_date, CAST(ctd.id AS INTEGER) AS complaint_type_id,
+             CAST(bd.id AS INTEGER) AS borough_id, k.descriptor, k.location_type, k.incident_zip,
+             CAST(k.latitude AS DECIMAL(10,8)) AS latitude, CAST(k.longitude AS DECIMAL(11,8)) AS longitude, k.status
+      FROM kept k LEFT JOIN ctd USING (complaint_type) LEFT JOIN bd USING (borough))
+SELECT f.request_id, f.unique_key,
+  CASE WHEN u.unique_key IS NULL THEN f.created_date ELSE u.created_date END AS created_date,
+  CASE WHEN u.unique_key IS NULL THEN f.closed_date ELSE u.closed_date END AS closed_date,
+  CASE WHEN u.unique_key IS NULL THEN f.complaint_type_id ELSE u.complaint_type_id END AS complaint_type_id,
+  CASE WHEN u.unique_key IS NULL THEN f.borough_id ELSE u.borough_id END AS borough_id,
+  CASE WHEN u.unique_key IS NULL THEN f.descriptor ELSE u.descriptor END AS descriptor,
+  CASE WHEN u.unique_key IS NULL THEN f.location_type ELSE u.location_type END AS location_type,
+  CASE WHEN u.unique_key IS NULL THEN f.incident_zip ELSE u.incident_zip END AS incident_zip,
+  CASE WHEN u.unique_key IS NULL THEN f.latitude ELSE u.latitude END AS latitude,
+  CASE WHEN u.unique_key IS NULL THEN f.longitude ELSE u.longitude END AS longitude,
+  CASE WHEN u.unique_key IS NULL THEN f.status ELSE u.status END AS status
+FROM wh_service_requests f LEFT JOIN u USING (unique_key)
+UNION ALL
+SELECT (SELECT max(request_id) FROM wh_service_requests) + row_number() OVER (ORDER BY src_order),
+       unique_key, created_date, closed_date, complaint_type_id, borough_id, descriptor, location_type,
+       incident_zip, latitude, longitude, status
+FROM u WHERE unique_key NOT IN (SELECT unique_key FROM wh_service_requests)"""

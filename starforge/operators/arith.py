@@ -41,3 +41,23 @@ def ratio_half_up(num: Column, den: Column, places: int, scale: int = 1) -> Colu
     b = d * 2
     q = F.floor((a - F.pmod(a, b)) / b)
     return F.when(d > 0, (F.signum(n) * q / (10 ** places)).cast("double"))
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def wall_clock_instant(c: Column | str) -> Column:
+    """The TIMESTAMP (instant) whose UTC wall clock equals the TIMESTAMP_NTZ ``c``.
+
+    Event-time operators (watermarks, windows) need instants; this mapping uses no
+    session time zone, so hour windows follow the wall clock exactly.
+    """
+    secs = seconds_between(F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), c)
+    return F.timestamp_micros((secs * 1_000_000).cast("long"))
+
+
+def instant_wall_clock(c: Column | str) -> Column:
+    """Inverse of :func:`wall_clock_instant`: the UTC wall clock of an instant, as TIMESTAMP_NTZ."""
+    x = F.col(c) if isinstance(c, str) else c
+    secs = (F.unix_micros(x) / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit(_EPOCH_NTZ).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)

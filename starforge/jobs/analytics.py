@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starforge.jobs.activity import _ADDR, _kept
 from starforge.jobs.staging import CLASSIFIED_STAGING_SQL
 from starforge.jobs.warehouse import load_warehouse
-from starforge.operators import incidents, sketches
+from starforge.operators import incidents, models, sketches
 from starforge.operators.activity import with_address
+from starforge.session import read_table, scratch_path
 
 
 def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +68,17 @@ reach(x, y) AS (SELECT * FROM (WITH RECURSIVE reach(x, y) AS (
 g AS (SELECT x AS src_order, least(x, min(y)) AS group_id, count(DISTINCT y) + 1 - max(CASE WHEN y = x THEN 1 ELSE 0 END)
              AS group_size FROM reach GROUP BY x)
 SELECT src_order, group_id, CAST(group_size AS BIGINT) AS group_size FROM g"""
+
+
+def closure_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted hours to close for requests filed in 2024, from a model trained on
+    earlier requests; the model and its held-out error are saved for reuse."""
+    path = scratch_path(spark, "closure-time-model")
+    return models.closure_time_model(read_table(spark, data_dir, "wh_service_requests"), model_path=path).predictions
+
+
+def closure_within_week_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the newest filings, the probability of being closed within seven days,
+    from a model trained on older filings."""
+    path = scratch_path(spark, "closure-week-model")
+    return models.closure_within_week_classifier(_kept(spark, data_dir), model_path=path).predictions

@@ -46,16 +46,13 @@ def warehouse_root(spark: SparkSession) -> str:
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """Path of the newest published version under ``root``, or None."""
     try:
-        manifests = spark.read.json(f"{root}/v=*/manifest")
+        manifests = spark.read.option("basePath", root).json(f"{root}/v=*/manifest")
     except Exception as e:  # no version written yet
         if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
             return None
         raise
-    row = manifests.select(F.input_file_name().alias("f")).agg(F.max("f")).first()
-    if row is None or row[0] is None:
-        return None
-    f = row[0]
-    return f[: f.index("/manifest/")]
+    newest = manifests.agg(F.max("v")).first()[0]
+    return None if newest is None else f"{root}/v={newest}"
 
 
 def read_star(spark: SparkSession, version: str) -> Warehouse:

@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from starforge.config import NULL_TOKENS
 
-# Leading or trailing white space of any kind: space, tab, newline, no-break space, ...
-_EDGE_WS = r"(?U)^[\s\p{Z}]+|[\s\p{Z}]+$"
+# White space of any kind (the Unicode White_Space characters, which include every
+# space separator): tab, line feed, vertical tab, form feed, carriage return, space,
+# next line, no-break space, ogham space mark, en quad .. hair space, line separator,
+# paragraph separator, narrow no-break space, medium mathematical space, ideographic space.
+WHITE_SPACE = "".join(map(chr, [
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680,
+    0x2000, 0x2001, 0x2002, 0x2003, 0x2004, 0x2005, 0x2006, 0x2007, 0x2008, 0x2009, 0x200A,
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+]))
 _INNER_WS = r"(?U)[\s\p{Z}]+"
 
 # A "cased" letter is one with an upper-, lower- or title-case form (the Unicode
@@ -22,8 +29,11 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove surrounding white space of any kind (Spark's ``trim`` only removes spaces)."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    """Remove surrounding white space of any kind (Spark's ``trim`` only removes spaces).
+
+    ``btrim`` with an explicit character set: a plain scan from both ends, no regex.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def null_if_token(c: Column | str, tokens=NULL_TOKENS) -> Column:

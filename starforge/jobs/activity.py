@@ -8,37 +8,39 @@ from starforge.operators import activity
 from starforge.operators import clean as clean_ops
 from starforge.operators.clean import CLEAN_COLUMNS, PASSTHROUGH_COLUMNS
 from starforge.session import read_table
-from starforge.jobs.staging import CLASSIFIED_STAGING_SQL, _sql_null_token, _sql_strip
+from starforge.jobs.staging import CLASSIFIED_STAGING_SQL
+from starforge.jobs.sqltext import sql_null_token, sql_strip
 
 
-def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
+def kept_with_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept cleaned staging rows with the raw agency, address and channel columns."""
     classified = clean_ops.classify_staging(read_table(spark, data_dir, "request_staging"))
     return clean_ops.kept_rows(classified, CLEAN_COLUMNS + PASSTHROUGH_COLUMNS)
 
 
 def agency_monthly_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly intake, closures and mean closing time per agency."""
-    return activity.agency_monthly_workload(_kept(spark, data_dir))
+    return activity.agency_monthly_workload(kept_with_passthrough(spark, data_dir))
 
 
 def channel_mix_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """How requests are filed (phone, online, mobile, ...) in each borough."""
-    return activity.channel_mix_by_borough(_kept(spark, data_dir))
+    return activity.channel_mix_by_borough(kept_with_passthrough(spark, data_dir))
 
 
 def zip_top_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dominant complaint category of each ZIP code."""
-    return activity.zip_top_category(_kept(spark, data_dir))
+    return activity.zip_top_category(kept_with_passthrough(spark, data_dir))
 
 
 def hot_address_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty addresses with the most requests and their leading complaint type."""
-    return activity.hot_addresses(_kept(spark, data_dir))
+    return activity.hot_addresses(kept_with_passthrough(spark, data_dir))
 
 
 def repeat_complaint_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated complaints of one type at one address grouped into sessions (24-hour gaps)."""
-    return activity.repeat_sessions(_kept(spark, data_dir))
+    return activity.repeat_sessions(kept_with_passthrough(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -47,10 +49,10 @@ def repeat_complaint_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sql_upper_unknown(x: str) -> str:
-    return f"coalesce(upper({_sql_strip(_sql_null_token(x))}), 'UNKNOWN')"
+    return f"coalesce(upper({sql_strip(sql_null_token(x))}), 'UNKNOWN')"
 
 
-_ADDR = (f"upper(regexp_replace({_sql_strip(_sql_null_token('incident_address'))}, "
+ADDRESS_SQL = (f"upper(regexp_replace({sql_strip(sql_null_token('incident_address'))}, "
          r"'[\s\p{Z}\x0B\x{85}]+', ' ', 'g'))")
 
 AGENCY_MONTHLY_WORKLOAD_SQL = CLASSIFIED_STAGING_SQL + f"""
@@ -76,7 +78,7 @@ SELECT incident_zip, CAST(sum(n) OVER (PARTITION BY incident_zip) AS BIGINT) AS
 FROM zc QUALIFY row_number() OVER (PARTITION BY incident_zip ORDER BY n DESC, category) = 1"""
 
 HOT_ADDRESS_REPORT_SQL = CLASSIFIED_STAGING_SQL + f""",
-aa AS (SELECT {_ADDR} AS address, complaint_type FROM kept),
+aa AS (SELECT {ADDRESS_SQL} AS address, complaint_type FROM kept),
 ac AS (SELECT address, complaint_type, count(*) AS n FROM aa WHERE address IS NOT NULL GROUP BY 1, 2),
 r AS (SELECT address, CAST(sum(n) OVER (PARTITION BY address) AS BIGINT) AS requests,
              count(*) OVER (PARTITION BY address) AS distinct_types, complaint_type AS top_type
@@ -84,7 +86,7 @@ r AS (SELECT address, CAST(sum(n) OVER (PARTITION BY address) AS BIGINT) AS requ
 SELECT address, requests, distinct_types, top_type FROM r ORDER BY requests DESC, address LIMIT 20"""
 
 REPEAT_COMPLAINT_SESSIONS_SQL = CLASSIFIED_STAGING_SQL + f""",
-aa AS (SELECT {_ADDR} AS address, complaint_type, created_date, src_order FROM kept),
+aa AS (SELECT {ADDRESS_SQL} AS address, complaint_type, created_date, src_order FROM kept),
 g AS (SELECT *, lag(created_date) OVER (PARTITION BY address, complaint_type ORDER BY created_date, src_order) AS prev
       FROM aa WHERE address IS NOT NULL),
 s AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(created_date) - epoch_us(prev) > 86400000000

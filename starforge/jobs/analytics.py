@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-from starforge.jobs.activity import _ADDR, _kept
+from starforge.jobs.activity import ADDRESS_SQL, kept_with_passthrough
 from starforge.jobs.staging import CLASSIFIED_STAGING_SQL
 from starforge.jobs.warehouse import load_warehouse
 from starforge.operators import incidents, models, sketches
@@ -15,9 +15,8 @@ from starforge.session import read_table, scratch_path
 
 def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct complaint addresses per borough (within a few percent)."""
-    rows = with_address(_kept(spark, data_dir))
-    return sketches.approx_distinct(rows, "borough", "address").withColumnRenamed(
-        "distinct_addresses", "distinct_addresses")
+    rows = with_address(kept_with_passthrough(spark, data_dir))
+    return sketches.approx_distinct(rows, "borough", "address", "distinct_addresses")
 
 
 def approx_resolution_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +26,8 @@ def approx_resolution_percentiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_frequent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses drawing at least 0.5% of requests, found in one bounded-memory pass."""
-    rows = with_address(_kept(spark, data_dir))
-    return sketches.frequent_items(rows, "address", support=0.005, error=0.0005).withColumnRenamed(
-        "address", "address")
+    rows = with_address(kept_with_passthrough(spark, data_dir))
+    return sketches.frequent_items(rows, "address", support=0.005, error=0.0005)
 
 
 def sampled_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,19 +40,19 @@ def sampled_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_incident_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that likely report one incident, grouped by transitive place-and-time links."""
-    return incidents.duplicate_incident_groups(_kept(spark, data_dir))
+    return incidents.duplicate_incident_groups(kept_with_passthrough(spark, data_dir))
 
 
 def geo_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geographic hotspots: clusters of adjacent grid cells with unusually many requests."""
-    return incidents.geo_hotspots(_kept(spark, data_dir))
+    return incidents.geo_hotspots(kept_with_passthrough(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect): links enumerated as pairs and closed transitively.
 
 DUPLICATE_INCIDENT_GROUPS_SQL = CLASSIFIED_STAGING_SQL + f""",
-r AS (SELECT src_order, created_date, complaint_type, {_ADDR} AS address,
+r AS (SELECT src_order, created_date, complaint_type, {ADDRESS_SQL} AS address,
              round(CAST(latitude AS DECIMAL(12,8)), 4) AS lat4, round(CAST(longitude AS DECIMAL(12,8)), 4) AS lon4
       FROM kept),
 e AS (SELECT a.src_order AS x, b.src_order AS y FROM r a JOIN r b
@@ -81,4 +79,4 @@ def closure_within_week_classifier(spark: SparkSession, data_dir: str) -> DataFr
     """For the newest filings, the probability of being closed within seven days,
     from a model trained on older filings."""
     path = scratch_path(spark, "closure-week-model")
-    return models.closure_within_week_classifier(_kept(spark, data_dir), model_path=path).predictions
+    return models.closure_within_week_classifier(kept_with_passthrough(spark, data_dir), model_path=path).predictions

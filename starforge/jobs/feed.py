@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.operators import feed as feed_ops
 from starforge.session import read_table
-from starforge.jobs.staging import _sql_title, _sql_ts
+from starforge.jobs.sqltext import sql_title, sql_ts
 
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ UPDATE_FEED_DEDUP_SQL = f"SELECT {', '.join(feed_ops.FEED_COLUMNS)} FROM {_DEDUP
 
 STATUS_TRANSITION_COUNTS_SQL = f"""
 WITH u AS (SELECT unique_key, updated_at, update_id,
-                  coalesce(nullif({_sql_title('status')}, ''), 'Unknown') AS status FROM {_DEDUP}),
+                  coalesce(nullif({sql_title('status')}, ''), 'Unknown') AS status FROM {_DEDUP}),
 p AS (SELECT lag(status) OVER (PARTITION BY unique_key ORDER BY updated_at, update_id) AS from_status,
              status AS to_status FROM u)
 SELECT from_status, to_status, count(*) AS transitions FROM p WHERE from_status IS NOT NULL
@@ -72,7 +72,7 @@ GROUP BY unique_key"""
 
 APPLY_STATUS_UPDATES_SQL = f"""
 WITH latest AS (
-  SELECT unique_key, {_sql_title('status')} AS st, {_sql_ts('closed_date')} AS cl FROM request_updates
+  SELECT unique_key, {sql_title('status')} AS st, {sql_ts('closed_date')} AS cl FROM request_updates
   QUALIFY row_number() OVER (PARTITION BY unique_key ORDER BY updated_at DESC, update_id DESC) = 1)
 SELECT f.request_id, f.unique_key, f.created_date, coalesce(l.cl, f.closed_date) AS closed_date,
        f.complaint_type_id, f.borough_id, f.descriptor, f.location_type, f.incident_zip, f.latitude,

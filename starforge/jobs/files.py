@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starforge.sources.csv_files import header_columns
 from starforge.session import read_table
-from starforge.jobs.staging import _sql_strip
+from starforge.jobs.sqltext import sql_strip
 
 
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NORMALIZE_COLUMN_NAMES_SQL = f"""
 SELECT file_name, CAST(position AS INTEGER) AS position, raw_name,
-       replace(lower({_sql_strip('raw_name')}), ' ', '_') AS column_name
+       replace(lower({sql_strip('raw_name')}), ' ', '_') AS column_name
 FROM (SELECT file_name, unnest(string_split(line, ',')) AS raw_name,
              unnest(generate_series(1, len(string_split(line, ',')))) AS position
       FROM csv_lines WHERE line_no = 1)"""

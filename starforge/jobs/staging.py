@@ -19,6 +19,7 @@ from starforge.functions import (
 from starforge.operators import clean as clean_ops
 from starforge.operators import star as star_ops
 from starforge.operators.keys import dense_ids
+from starforge.jobs import sqltext as sq
 from starforge.session import read_table
 
 
@@ -179,122 +180,42 @@ def staging_top_borough_complaints(spark: SparkSession, data_dir: str) -> DataFr
 # tables registered as views under their own names.  Tests compare each job with
 # its statement.
 
-# White space of any kind at the ends of a value.
-_SQL_EDGE_WS = r"'^[\s\p{Z}\x0B\x{85}]+|[\s\p{Z}\x0B\x{85}]+$'"
-
-
-def _sql_strip(x: str) -> str:
-    return f"regexp_replace({x}, {_SQL_EDGE_WS}, '', 'g')"
-
-
-def _sql_null_token(x: str) -> str:
-    return f"CASE WHEN {_sql_strip(x)} IN ('', 'NULL', 'N/A') THEN NULL ELSE {x} END"
-
-
-def _sql_title(x: str) -> str:
-    cased = r"\p{Lu}\p{Ll}\p{Lt}"
-    return (
-        f"array_to_string(list_transform(regexp_extract_all({_sql_strip(x)}, "
-        f"'[{cased}]+|[^{cased}]+'), lambda w: upper(w[1]) || lower(w[2:])), '')"
-    )
-
-
-def _sql_ts(x: str) -> str:
-    s = _sql_strip(x)
-    iso = r"'(\d{4}-\d{2}-\d{2})[T ](([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)'"
-    us = r"'(\d{2})/(\d{2})/(\d{4}) (0[1-9]|1[0-2])(:[0-5]\d:[0-5]\d) (AM|PM)'"
-    h24 = (
-        f"lpad(CAST(CAST(regexp_extract({s}, {us}, 4) AS INTEGER) % 12 "
-        f"+ CASE WHEN regexp_extract({s}, {us}, 6) = 'PM' THEN 12 ELSE 0 END AS VARCHAR), 2, '0')"
-    )
-    return (
-        f"CASE WHEN regexp_full_match({s}, {iso}) THEN TRY_CAST(regexp_extract({s}, {iso}, 1) || ' ' "
-        f"|| regexp_extract({s}, {iso}, 2) AS TIMESTAMP) "
-        f"WHEN regexp_full_match({s}, {us}) THEN TRY_CAST(regexp_extract({s}, {us}, 3) || '-' "
-        f"|| regexp_extract({s}, {us}, 1) || '-' || regexp_extract({s}, {us}, 2) || ' ' || {h24} "
-        f"|| regexp_extract({s}, {us}, 5) AS TIMESTAMP) END"
-    )
-
-
-def _sql_number(x: str) -> str:
-    s = _sql_strip(x)
-    return (
-        rf"CASE WHEN regexp_full_match({s}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') "
-        f"THEN TRY_CAST({s} AS DOUBLE) END"
-    )
-
-
-def _sql_zip(x: str) -> str:
-    return f"coalesce(nullif(regexp_extract({x}, '[0-9]{{5}}'), ''), 'Unknown')"
-
-
-def _sql_borough(x: str) -> str:
-    up = f"upper({_sql_strip(f'coalesce({_sql_null_token(x)}, {chr(39)}Unspecified{chr(39)})')})"
-    return (
-        f"CASE {up} WHEN 'MANHATTAN' THEN 'Manhattan' WHEN 'BROOKLYN' THEN 'Brooklyn' "
-        f"WHEN 'QUEENS' THEN 'Queens' WHEN 'BRONX' THEN 'Bronx' WHEN 'STATEN ISLAND' THEN 'Staten Island' "
-        f"WHEN 'STATEN_ISLAND' THEN 'Staten Island' WHEN 'UNSPECIFIED' THEN 'Unknown' ELSE {up} END"
-    )
-
-
-def _sql_borough_code(x: str) -> str:
-    return (
-        f"CASE {x} WHEN 'Manhattan' THEN 'MN' WHEN 'Brooklyn' THEN 'BK' WHEN 'Queens' THEN 'QN' "
-        f"WHEN 'Bronx' THEN 'BX' WHEN 'Staten Island' THEN 'SI' ELSE 'UN' END"
-    )
-
-
-def _sql_category(x: str) -> str:
-    low = f"lower({x})"
-    return (
-        f"CASE WHEN contains({low}, 'noise') THEN 'Noise' "
-        f"WHEN contains({low}, 'parking') OR contains({low}, 'blocked driveway') THEN 'Parking' "
-        f"WHEN contains({low}, 'sanitation') OR contains({low}, 'dirty') OR contains({low}, 'rodent') "
-        f"THEN 'Sanitation' "
-        f"WHEN contains({low}, 'water') OR contains({low}, 'plumbing') OR contains({low}, 'heating') "
-        f"THEN 'Infrastructure' "
-        f"WHEN contains({low}, 'street') OR contains({low}, 'sidewalk') OR contains({low}, 'traffic') "
-        f"THEN 'Transportation' "
-        f"WHEN contains({low}, 'vehicle') OR contains({low}, 'taxi') THEN 'Vehicle' ELSE 'Other' END"
-    )
-
-
 _TEXT_COLUMNS = [c for c in STAGING_COLUMNS if c != "src_order"]
 
 NULL_TOKEN_NORMALIZATION_SQL = (
     "SELECT src_order, "
-    + ", ".join(f"{_sql_null_token(c)} AS {c}" for c in _TEXT_COLUMNS)
+    + ", ".join(f"{sq.sql_null_token(c)} AS {c}" for c in _TEXT_COLUMNS)
     + " FROM request_staging"
 )
 
 PARSE_REQUEST_TIMESTAMPS_SQL = (
-    f"SELECT src_order, {_sql_ts('created_date')} AS created_date, "
-    f"{_sql_ts('closed_date')} AS closed_date FROM request_staging"
+    f"SELECT src_order, {sq.sql_ts('created_date')} AS created_date, "
+    f"{sq.sql_ts('closed_date')} AS closed_date FROM request_staging"
 )
 
 TITLE_CASE_TEXT_SQL = (
-    f"SELECT src_order, {_sql_title('complaint_type')} AS complaint_type, "
-    f"{_sql_title('descriptor')} AS descriptor, {_sql_title('status')} AS status FROM request_staging"
+    f"SELECT src_order, {sq.sql_title('complaint_type')} AS complaint_type, "
+    f"{sq.sql_title('descriptor')} AS descriptor, {sq.sql_title('status')} AS status FROM request_staging"
 )
 
 CANONICALIZE_BOROUGH_SQL = (
-    f"SELECT src_order, borough, {_sql_borough_code('borough')} AS borough_code FROM "
-    f"(SELECT src_order, {_sql_borough('borough')} AS borough FROM request_staging)"
+    f"SELECT src_order, borough, {sq.sql_borough_code('borough')} AS borough_code FROM "
+    f"(SELECT src_order, {sq.sql_borough('borough')} AS borough FROM request_staging)"
 )
 
 CATEGORIZE_COMPLAINT_TYPES_SQL = (
-    f"SELECT complaint_type, {_sql_category('complaint_type')} AS category, count(*) AS requests FROM "
-    f"(SELECT {_sql_title(_sql_null_token('complaint_type'))} AS complaint_type FROM request_staging) "
+    f"SELECT complaint_type, {sq.sql_category('complaint_type')} AS category, count(*) AS requests FROM "
+    f"(SELECT {sq.sql_title(sq.sql_null_token('complaint_type'))} AS complaint_type FROM request_staging) "
     "WHERE complaint_type IS NOT NULL GROUP BY complaint_type"
 )
 
 COERCE_COORDINATES_SQL = (
-    f"SELECT src_order, {_sql_number('latitude')} AS latitude, {_sql_number('longitude')} AS longitude "
+    f"SELECT src_order, {sq.sql_number('latitude')} AS latitude, {sq.sql_number('longitude')} AS longitude "
     "FROM request_staging"
 )
 
 EXTRACT_ZIP5_SQL = (
-    f"SELECT src_order, {_sql_zip(_sql_null_token('incident_zip'))} AS incident_zip FROM request_staging"
+    f"SELECT src_order, {sq.sql_zip(sq.sql_null_token('incident_zip'))} AS incident_zip FROM request_staging"
 )
 
 DEDUP_BY_UNIQUE_KEY_SQL = (
@@ -309,7 +230,7 @@ DENSE_ROW_IDS_SQL = (
 # Every staging row cleaned, with the first rule it breaks as ``reason``.
 CLASSIFIED_STAGING_SQL = f"""
 WITH n AS (
-  SELECT src_order, {', '.join(f'{_sql_null_token(c)} AS {c}' for c in _TEXT_COLUMNS)}
+  SELECT src_order, {', '.join(f'{sq.sql_null_token(c)} AS {c}' for c in _TEXT_COLUMNS)}
   FROM request_staging
 ), m AS (
   SELECT *, (unique_key IS NULL OR created_date IS NULL OR complaint_type IS NULL) AS missing FROM n
@@ -318,23 +239,23 @@ WITH n AS (
                  ELSE min(src_order) OVER (PARTITION BY missing, unique_key) END AS first_order FROM m
 ), c AS (
   SELECT src_order, unique_key,
-    {_sql_ts('created_date')} AS created_date,
-    {_sql_ts('closed_date')} AS closed_date,
-    {_sql_title('complaint_type')} AS complaint_type,
-    {_sql_title("coalesce(descriptor, 'Unknown')")} AS descriptor,
+    {sq.sql_ts('created_date')} AS created_date,
+    {sq.sql_ts('closed_date')} AS closed_date,
+    {sq.sql_title('complaint_type')} AS complaint_type,
+    {sq.sql_title("coalesce(descriptor, 'Unknown')")} AS descriptor,
     location_type,
-    {_sql_zip('incident_zip')} AS incident_zip,
-    {_sql_borough('borough')} AS borough,
-    {_sql_number('latitude')} AS latitude,
-    {_sql_number('longitude')} AS longitude,
-    {_sql_title("coalesce(status, 'Unknown')")} AS status,
+    {sq.sql_zip('incident_zip')} AS incident_zip,
+    {sq.sql_borough('borough')} AS borough,
+    {sq.sql_number('latitude')} AS latitude,
+    {sq.sql_number('longitude')} AS longitude,
+    {sq.sql_title("coalesce(status, 'Unknown')")} AS status,
     agency, incident_address, open_data_channel_type,
     missing, first_order
   FROM d
 ), classified AS (
   SELECT src_order, unique_key, created_date, closed_date, complaint_type,
-    {_sql_category('complaint_type')} AS category, descriptor, location_type, incident_zip, borough,
-    {_sql_borough_code('borough')} AS borough_code, latitude, longitude, status,
+    {sq.sql_category('complaint_type')} AS category, descriptor, location_type, incident_zip, borough,
+    {sq.sql_borough_code('borough')} AS borough_code, latitude, longitude, status,
     agency, incident_address, open_data_channel_type,
     CASE WHEN missing THEN 'missing_required'
          WHEN src_order <> first_order THEN 'duplicate_key'
@@ -360,7 +281,7 @@ FROM kept GROUP BY complaint_type, category"""
 
 BUILD_DIM_BOROUGH_SQL = CLASSIFIED_STAGING_SQL + f"""
 SELECT CAST(row_number() OVER (ORDER BY min(src_order)) AS INTEGER) AS borough_id,
-       borough AS borough_name, {_sql_borough_code('borough')} AS borough_code
+       borough AS borough_name, {sq.sql_borough_code('borough')} AS borough_code
 FROM kept GROUP BY borough"""
 
 BUILD_DIM_DATE_SQL = CLASSIFIED_STAGING_SQL + """

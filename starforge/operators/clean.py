@@ -25,6 +25,7 @@ from starforge.functions import (
     title_case,
     zip5,
 )
+from starforge.session import spread
 
 CLEAN_COLUMNS = (
     "src_order", "unique_key", "created_date", "closed_date", "complaint_type", "category",
@@ -103,7 +104,7 @@ def classify_staging(staging: DataFrame, passthrough: Iterable[str] = PASSTHROUG
     ``CLEAN_COLUMNS``, the raw ``passthrough`` columns and ``reason``.
     """
     passthrough = [c for c in passthrough if c in staging.columns]
-    raw = normalize_null_tokens(staging)
+    raw = normalize_null_tokens(spread(staging))
     if "location_type" not in raw.columns:
         raw = raw.withColumn("location_type", F.lit(None).cast("string"))
 
@@ -169,3 +170,64 @@ def clean_requests(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(kept cleaned rows, rejects) of a staging extract."""
     classified = classify_staging(staging)
     return kept_rows(classified), rejected_rows(classified)
+
+
+def drop_missing_required(df: DataFrame, cols=config.REQUIRED_COLUMNS) -> DataFrame:
+    """Rows whose required columns all hold a value (only true NULLs count as missing)."""
+    return df.na.drop(subset=list(cols))
+
+
+def fill_defaults(df: DataFrame, defaults: dict) -> DataFrame:
+    """Replace NULLs in the given text columns by their defaults."""
+    return df.na.fill({c: v for c, v in defaults.items() if c in df.columns})
+
+
+def project_existing(df: DataFrame, cols) -> DataFrame:
+    """The listed columns that exist, in the listed order."""
+    return df.select(*[c for c in cols if c in df.columns])
+
+
+def conform_types(df: DataFrame, ddl: str) -> DataFrame:
+    """Project to a target schema (Spark DDL): each column is ``try_cast`` to its type
+    (decimals round half up), and a column absent from ``df`` becomes a typed NULL."""
+    from pyspark.sql.types import StructType
+
+    schema = StructType.fromDDL(ddl)
+    return df.select(*[
+        (F.col(f.name).try_cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields
+    ])
+
+
+def canonicalize_values(df: DataFrame, col: str, mapping: dict) -> DataFrame:
+    """Strip and upper-case ``col``, then recode whole values found in ``mapping``;
+    other values pass through upper-cased."""
+    from starforge.functions.lookup import _map_literal
+    from starforge.functions.text import strip_ws
+
+    up = F.upper(strip_ws(col))
+    return df.withColumn(col, F.coalesce(F.try_element_at(_map_literal(mapping), up), up))
+
+
+def lookup_code(df: DataFrame, col: str, mapping: dict, default: str, out: str) -> DataFrame:
+    """Add ``out`` = ``mapping[col]``, or ``default`` when the value is not a key."""
+    from starforge.functions.lookup import _map_literal
+
+    return df.withColumn(out, F.coalesce(F.try_element_at(_map_literal(mapping), F.col(col)), F.lit(default)))
+
+
+def calendar_attributes(df: DataFrame, col: str, prefix: str = "") -> DataFrame:
+    """Add date, year, month, English day name and weekend flag of a timestamp column."""
+    from starforge.functions import day_name, is_weekend
+
+    d = F.to_date(col)
+    return df.withColumns({
+        f"{prefix}full_date": d, f"{prefix}year": F.year(d), f"{prefix}month": F.month(d),
+        f"{prefix}day_of_week": day_name(d), f"{prefix}is_weekend": is_weekend(d),
+    })
+
+
+def resolve_keys(df: DataFrame, dim: DataFrame, left_on: str, right_on: str, id_col: str) -> DataFrame:
+    """Look up ``id_col`` of ``dim`` by ``df[left_on] == dim[right_on]``, keeping unmatched rows."""
+    ids = dim.select(F.col(right_on).alias(left_on), id_col)
+    return df.join(ids, left_on, "left")

@@ -12,14 +12,14 @@ from starforge.operators.reports import Warehouse, category_stats, closed_durati
 from starforge.session import materialize
 
 
-def approx_distinct(df: DataFrame, group: str, value: str, rsd: float = 0.01) -> DataFrame:
-    """``group, distinct_<value>s``: HyperLogLog++ estimate of distinct ``value`` per group.
+def approx_distinct(df: DataFrame, group: str, value: str, out: str, rsd: float = 0.01) -> DataFrame:
+    """``group, out``: HyperLogLog++ estimate of the distinct ``value``s per group.
 
     A relative standard deviation of 1% keeps estimates well inside 5% of the
     exact count; each task keeps a fixed-size register array per group.
     """
     return df.where(F.col(value).isNotNull()).groupBy(group).agg(
-        F.approx_count_distinct(value, rsd).cast("bigint").alias(f"distinct_{value}es")
+        F.approx_count_distinct(value, rsd).cast("bigint").alias(out)
     )
 
 

@@ -19,6 +19,7 @@ from starforge.functions import borough_code, category_of
 from starforge.operators.keys import dense_ids
 from starforge.operators.reports import Warehouse
 from starforge.operators.star import round_coordinates
+from starforge.session import materialize
 
 UPDATED_COLUMNS = ("created_date", "closed_date", "complaint_type_id", "borough_id", "descriptor",
                    "location_type", "incident_zip", "latitude", "longitude", "status")
@@ -63,7 +64,12 @@ class UpsertResult:
 
 
 def upsert_requests(wh: Warehouse, kept: DataFrame) -> UpsertResult:
-    """Merge cleaned extract rows ``kept`` (one per unique_key) into ``wh``."""
+    """Merge cleaned extract rows ``kept`` (one per unique_key) into ``wh``.
+
+    ``kept`` feeds both dimension extensions and the fact merge, so it is
+    computed once and checkpointed.
+    """
+    kept = materialize(kept)
     dim_ct, new_ct = extend_dimension(
         wh.dim_complaint_type, kept, "complaint_type", "complaint_type", "complaint_type_id",
         {"category": category_of})

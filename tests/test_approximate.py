@@ -5,7 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from starforge.jobs import analytics
-from starforge.jobs.activity import _kept
+from starforge.jobs.activity import kept_with_passthrough
 from starforge.operators.activity import with_address
 from starforge.operators.reports import closed_durations
 from starforge.jobs.warehouse import load_warehouse
@@ -14,7 +14,7 @@ from starforge.operators.sketches import frequent_items, sample_rows
 
 def test_distinct_addresses_within_five_percent(spark, sf001):
     est = {r.borough: r.distinct_addresses for r in analytics.approx_distinct_addresses(spark, sf001).collect()}
-    exact = {r.borough: r.n for r in with_address(_kept(spark, sf001)).groupBy("borough")
+    exact = {r.borough: r.n for r in with_address(kept_with_passthrough(spark, sf001)).groupBy("borough")
              .agg(F.countDistinct("address").alias("n")).collect()}
     assert est.keys() == exact.keys()
     for b, n in exact.items():
@@ -57,7 +57,7 @@ def test_frequent_items_on_skewed_data(spark):
 
 
 def test_frequent_addresses_job(spark, sf001):
-    rows = with_address(_kept(spark, sf001))
+    rows = with_address(kept_with_passthrough(spark, sf001))
     n = rows.count()
     exact = {r.address: r.c for r in rows.groupBy("address").agg(F.count(F.lit(1)).alias("c")).collect()}
     got = {r.address: r.est_requests for r in analytics.approx_frequent_addresses(spark, sf001).collect()}

@@ -109,3 +109,24 @@ def test_address_and_upper(spark):
 def test_column_names(raw, expected):
     assert normalize_column_name(raw) == expected
     assert normalize_column_name(normalize_column_name(raw)) == expected
+
+
+def test_generic_cleaning_operators(spark):
+    from starforge.operators import clean
+
+    df = spark.createDataFrame(
+        [("1", None, " queens ", "40.123456789", "2024-01-06 10:00:00"), (None, "x", "Yonkers", "bad", None)],
+        "unique_key string, descriptor string, borough string, latitude string, created string")
+    assert clean.drop_missing_required(df, ["unique_key"]).count() == 1
+    assert [r.descriptor for r in clean.fill_defaults(df, {"descriptor": "Unknown", "nope": "x"}).collect()] == \
+        ["Unknown", "x"]
+    assert clean.project_existing(df, ["borough", "missing", "unique_key"]).columns == ["borough", "unique_key"]
+    typed = clean.conform_types(df, "unique_key STRING, latitude DECIMAL(10,8), location_type STRING")
+    assert [r.latitude for r in typed.collect()][1] is None and typed.columns[-1] == "location_type"
+    canon = clean.canonicalize_values(df, "borough", {"QUEENS": "Queens"})
+    assert [r.borough for r in canon.collect()] == ["Queens", "YONKERS"]
+    coded = clean.lookup_code(canon, "borough", {"Queens": "QN"}, "UN", "code")
+    assert [r.code for r in coded.collect()] == ["QN", "UN"]
+    cal = clean.calendar_attributes(df.withColumn("created", F.col("created").cast("timestamp_ntz")), "created")
+    first = cal.collect()[0]
+    assert first.day_of_week == "Saturday" and first.is_weekend and first.month == 1

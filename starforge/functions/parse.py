@@ -13,9 +13,9 @@ from starforge.config import UNKNOWN
 from starforge.functions.text import _col, strip_ws
 
 # ISO-like forms: 'yyyy-MM-ddTHH:mm:ss' or 'yyyy-MM-dd HH:mm:ss', optional 1-6 digit fraction.
-_ISO = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)$"
+_ISO = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 # US form: 'MM/dd/yyyy hh:mm:ss AM' or 'PM', 12-hour clock.
-_US = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2})(:\d{2}:\d{2}) (AM|PM)$"
+_US = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2})(:\d{2}:\d{2}) ([AP]M)$"
 
 # Decimal number: optional sign, digits with optional point and fraction (or point and
 # fraction), optional exponent.  Rejects 'NaN', 'inf', '1d', '0x1p3', '40,7'.
@@ -27,24 +27,21 @@ def parse_timestamp(c: Column | str) -> Column:
 
     The text is validated against the accepted forms and rewritten to the canonical
     'yyyy-MM-dd HH:mm:ss[.ffffff]' form, which ``try_cast`` turns into a timestamp;
-    impossible dates and times (30 February, hour 24, second 60) become NULL.
+    impossible dates and times (30 February, hour 24, second 60) become NULL.  A
+    12-hour time is cast with its hour as written and then moved by 12 hours
+    (PM) or back from 12 to 0 (12 AM); the shift is plain interval arithmetic.
     """
     s = strip_ws(_col(c))
-    iso = F.when(
-        s.rlike(_ISO),
-        F.concat(F.regexp_extract(s, _ISO, 1), F.lit(" "), F.regexp_extract(s, _ISO, 2)),
-    )
-    h12 = F.regexp_extract(s, _US, 4).try_cast("int")
-    h24 = (h12 % 12) + F.when(F.regexp_extract(s, _US, 6) == "PM", 12).otherwise(0)
+    iso = F.when(s.rlike(_ISO), F.replace(s, F.lit("T"), F.lit(" ")).try_cast("timestamp_ntz"))
+    hour = F.substring(s, 12, 2).try_cast("int")
+    pm = s.endswith("PM")
+    shift = F.when(pm & (hour != 12), 12).when(~pm & (hour == 12), -12).otherwise(0)
     us = F.when(
-        s.rlike(_US) & h12.between(1, 12),
-        F.concat(
-            F.regexp_extract(s, _US, 3), F.lit("-"), F.regexp_extract(s, _US, 1), F.lit("-"),
-            F.regexp_extract(s, _US, 2), F.lit(" "), F.lpad(h24.cast("string"), 2, "0"),
-            F.regexp_extract(s, _US, 5),
-        ),
+        s.rlike(_US) & hour.between(1, 12),
+        F.regexp_replace(s, _US, "$3-$1-$2 $4$5").try_cast("timestamp_ntz")
+        + F.make_dt_interval(F.lit(0), shift),
     )
-    return F.coalesce(iso, us).try_cast("timestamp_ntz")
+    return F.coalesce(iso, us)
 
 
 def parse_decimal_degrees(c: Column | str) -> Column:

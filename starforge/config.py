@@ -1,4 +1,4 @@
-"""Rule tables and table contracts of the service-request warehouse.
+"""Rule tables, table schemas and integrity rules of the service-request warehouse.
 
 These are plain data so that a deployment can change them without touching the
 operators.  Values that define the warehouse's meaning (borough spellings,

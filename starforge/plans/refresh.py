@@ -74,6 +74,30 @@ class RefreshResult:
     row_counts: dict
 
 
+def write_version(spark: SparkSession, root: str, wh: Warehouse, extras: dict | None = None,
+                  write_extract: bool = True, publish: bool = True) -> tuple[str, Warehouse, dict]:
+    """Write the four tables (plus ``extras``: name -> DataFrame) as a new version of
+    ``root``, then the manifest that publishes it; optionally register the tables and
+    report views.  Returns the version path, the tables read back, and row counts."""
+    version = f"{root}/v={int(time.time() * 1e6)}"
+    for name, df in (("dim_complaint_type", wh.dim_complaint_type), ("dim_borough", wh.dim_borough),
+                     ("dim_date", wh.dim_date)):
+        df.write.mode("error").parquet(f"{version}/{name}")
+    layout.write_fact_layout(wh.fact, f"{version}/service_requests", mode="error")
+    for name, df in (extras or {}).items():
+        df.write.mode("error").parquet(f"{version}/{name}")
+    written = read_star(spark, version)
+    if write_extract:
+        export.write_extract(export.denormalize(written), f"{version}/extract", mode="error")
+    counts = {r["table_name"]: r["row_count"] for r in table_row_counts(written.tables()).collect()}
+    spark.createDataFrame(sorted(counts.items()), "table_name string, row_count bigint") \
+        .coalesce(1).write.mode("error").json(f"{version}/manifest")
+    if publish:
+        views.register_star(written.tables())
+        views.publish_report_views(spark)
+    return version, written, counts
+
+
 def refresh_star(spark: SparkSession, staging: DataFrame, root: str, fail_on_violation: bool = True,
                  publish: bool = True, write_extract: bool = True) -> RefreshResult:
     """Clean ``staging``, build the star, validate it, write it as a new version and
@@ -90,23 +114,8 @@ def refresh_star(spark: SparkSession, staging: DataFrame, root: str, fail_on_vio
     failed = failed_rules(audit)
     if failed and fail_on_violation:
         raise QualityError("star failed validation: " + ", ".join(failed))
-
-    version = f"{root}/v={int(time.time() * 1e6)}"
-    for name in ("dim_complaint_type", "dim_borough", "dim_date"):
-        tables[name].write.mode("error").parquet(f"{version}/{name}")
-    layout.write_fact_layout(fact, f"{version}/service_requests", mode="error")
-    star.rejects.write.mode("error").parquet(f"{version}/rejects")
-    spark.createDataFrame(audit, "table_name string, rule string, violations bigint, passed boolean") \
-        .write.mode("error").parquet(f"{version}/audit")
-
-    written = read_star(spark, version)
-    if write_extract:
-        export.write_extract(export.denormalize(written), f"{version}/extract", mode="error")
-    counts = {r["table_name"]: r["row_count"] for r in table_row_counts(written.tables()).collect()}
-    spark.createDataFrame(sorted(counts.items()), "table_name string, row_count bigint") \
-        .coalesce(1).write.mode("error").json(f"{version}/manifest")
-
-    if publish:
-        views.register_star(written.tables())
-        views.publish_report_views(spark)
+    wh = Warehouse(fact, tables["dim_complaint_type"], tables["dim_borough"], tables["dim_date"])
+    audit_df = spark.createDataFrame(audit, "table_name string, rule string, violations bigint, passed boolean")
+    version, written, counts = write_version(spark, root, wh, {"rejects": star.rejects, "audit": audit_df},
+                                             write_extract, publish)
     return RefreshResult(version, written, spark.read.parquet(f"{version}/rejects"), audit, counts)

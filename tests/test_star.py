@@ -130,3 +130,26 @@ def test_unfinished_version_is_ignored(spark, sf0001):
     # a version whose tables were written but whose manifest never was
     spark.range(3).write.parquet(f"{root}/v=9999999999999999/dim_borough")
     assert latest_version(spark, root) == good.version
+
+
+def test_merges_publish_new_versions_and_are_idempotent(spark, sf0001):
+    from starforge.plans import merge
+
+    root = scratch_path(spark, "wh-merge")
+    staging = read_table(spark, sf0001, "request_staging")
+    base = refresh_star(spark, staging, root)
+    feed = read_table(spark, sf0001, "request_updates")
+    v1, once = merge.apply_updates(spark, root, feed)
+    v2, twice = merge.apply_updates(spark, root, feed)
+    assert latest_version(spark, root) == v2 != v1
+    assert once.fact.exceptAll(twice.fact).count() == 0 and twice.fact.exceptAll(once.fact).count() == 0
+    assert once.fact.count() == base.row_counts["service_requests"]
+    v3, up = merge.upsert_extract(spark, root, staging)
+    assert up.fact.count() == once.fact.count()
+    assert spark.read.parquet(f"{v3}/rejects").count() == base.rejects.count()
+
+    table = scratch_path(spark, "clean-feed")
+    n1 = merge.append_clean_feed(spark, feed, table)
+    assert n1 == feed.select("update_id").distinct().count()
+    assert merge.append_clean_feed(spark, feed, table) == 0
+    assert spark.read.parquet(table).count() == n1

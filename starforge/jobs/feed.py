@@ -40,6 +40,16 @@ def apply_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_ops.merge_status_updates(fact, _updates(spark, data_dir))
 
 
+def status_dwell_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours requests stay in each status between consecutive feed updates."""
+    return feed_ops.status_dwell(_updates(spark, data_dir))
+
+
+def reopened_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests moved from Closed back to another status, per agency and month."""
+    return feed_ops.reopened_requests(_updates(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
@@ -78,3 +88,20 @@ SELECT f.request_id, f.unique_key, f.created_date, coalesce(l.cl, f.closed_date)
        f.complaint_type_id, f.borough_id, f.descriptor, f.location_type, f.incident_zip, f.latitude,
        f.longitude, coalesce(CASE WHEN l.st <> '' THEN l.st END, f.status) AS status
 FROM wh_service_requests f LEFT JOIN latest l USING (unique_key)"""
+
+_PAIRS = f"""
+WITH u AS (SELECT unique_key, updated_at, update_id, agency,
+                  coalesce(nullif({sql_title('status')}, ''), 'Unknown') AS status FROM {_DEDUP}),
+p AS (SELECT *, lag(status) OVER w AS prev_status, lag(updated_at) OVER w AS prev_updated_at
+      FROM u WINDOW w AS (PARTITION BY unique_key ORDER BY updated_at, update_id))"""
+
+STATUS_DWELL_HOURS_SQL = _PAIRS + """
+SELECT prev_status AS status, count(*) AS stays,
+       avg((epoch_us(updated_at) - epoch_us(prev_updated_at)) / 3600000000.0) AS mean_hours,
+       quantile_cont((epoch_us(updated_at) - epoch_us(prev_updated_at)) / 3600000000.0, 0.5) AS median_hours
+FROM p WHERE prev_status IS NOT NULL GROUP BY prev_status"""
+
+REOPENED_REQUESTS_SQL = _PAIRS + """
+SELECT agency, CAST(year(updated_at) AS INTEGER) AS year, CAST(month(updated_at) AS INTEGER) AS month,
+       count(*) AS reopenings, count(DISTINCT unique_key) AS requests
+FROM p WHERE prev_status = 'Closed' AND status <> 'Closed' GROUP BY 1, 2, 3"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starforge.functions import parse_timestamp, title_case
 from starforge.operators.arith import ratio_half_up, seconds_between
 from starforge.operators.sequence import with_previous
+from starforge.operators.stats import exact_median
 
 FEED_COLUMNS = ("update_id", "unique_key", "updated_at", "received_at", "status", "closed_date",
                 "agency", "resolution_description")
@@ -111,3 +112,43 @@ def unmatched_keys(updates: DataFrame, fact: DataFrame) -> DataFrame:
     )
     keys = fact.select("unique_key").distinct()
     return per_key.join(keys, "unique_key", "left_anti")
+
+
+def _ordered_statuses(updates: DataFrame) -> DataFrame:
+    """Deduplicated feed with cleaned statuses (NULL or empty -> 'Unknown')."""
+    return dedup_feed(updates).select(
+        "unique_key", "updated_at", "update_id", "agency",
+        F.coalesce(F.nullif(clean_status("status"), F.lit("")), F.lit("Unknown")).alias("status"),
+    )
+
+
+def status_dwell(updates: DataFrame) -> DataFrame:
+    """``status, stays, mean_hours, median_hours``: how long requests stay in a status.
+
+    A stay runs from an update to the request's next update (in updated_at,
+    update_id order); a request's last update opens no finished stay.  The pairing
+    uses ``with_previous`` and the median ``exact_median``, so neither a busy
+    request nor a common status is ever gathered in one task.
+    """
+    paired = with_previous(_ordered_statuses(updates), ["unique_key"], ["updated_at", "update_id"],
+                           ["status", "updated_at", "update_id"])
+    stays = paired.where(F.col("prev_status").isNotNull()).select(
+        F.col("prev_status").alias("status"),
+        F.col("prev_update_id").alias("update_id"),
+        seconds_between(F.col("prev_updated_at"), F.col("updated_at")).alias("secs"),
+    ).withColumn("hours", (F.col("secs") / 3600).cast("double"))
+    stats = stays.groupBy("status").agg(F.count(F.lit(1)).alias("stays"), F.sum("secs").alias("secs"))
+    med = exact_median(stays, "status", "hours", "update_id", "median_hours")
+    return stats.join(med, "status").select(
+        "status", "stays", (F.col("secs") / F.col("stays") / 3600).cast("double").alias("mean_hours"),
+        "median_hours")
+
+
+def reopened_requests(updates: DataFrame) -> DataFrame:
+    """``agency, year, month, reopenings, requests``: updates that move a request from
+    'Closed' to another status, by the agency and month of the reopening update."""
+    paired = with_previous(_ordered_statuses(updates), ["unique_key"], ["updated_at", "update_id"], ["status"])
+    reopen = paired.where((F.col("prev_status") == "Closed") & (F.col("status") != "Closed"))
+    return reopen.groupBy(
+        "agency", F.year("updated_at").alias("year"), F.month("updated_at").alias("month")
+    ).agg(F.count(F.lit(1)).alias("reopenings"), F.count_distinct("unique_key").alias("requests"))

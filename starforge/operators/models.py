@@ -82,9 +82,9 @@ def closure_time_model(fact: DataFrame, split: dt.datetime = dt.datetime(2024, 1
     metrics = {"mae_log": err["mae"], "baseline_mae_log": err["baseline_mae"], "scored_rows": err["scored"],
                "train_median_log": median}
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
         fact.sparkSession.createDataFrame([(json.dumps(metrics),)], "value string") \
-            .coalesce(1).write.mode("overwrite").text(model_path + "-metrics")
+            .coalesce(1).write.mode("error").text(model_path + "-metrics")
     preds = scored.select("request_id", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_hours"))
     return ModelRun(preds, model, metrics)
 
@@ -123,7 +123,7 @@ def closure_within_week_classifier(kept: DataFrame, horizon_days: int = 7, test_
     base_rate = train.agg(F.avg("label")).first()[0]
     metrics = {"test_auc": auc, "train_positive_rate": base_rate}
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     preds = scored.select(
         "src_order", "created_date", F.col("label").cast("int").alias("actual"),
         vector_to_array("probability")[1].alias("probability"),

@@ -49,8 +49,8 @@ def denormalize(wh: Warehouse) -> DataFrame:
                          "date_id", "year", "month", "day_of_week", "is_weekend")
 
 
-def write_extract(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as a CSV folder with a header row."""
+def write_extract(df: DataFrame, path: str, mode: str = "error") -> None:
+    """Write ``df`` as a CSV folder with a header row (a new folder unless ``mode`` says otherwise)."""
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 

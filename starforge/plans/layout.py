@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 PARTITION_COLUMNS = ("created_year", "created_month")
 
 
-def write_fact_layout(fact: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_fact_layout(fact: DataFrame, path: str, mode: str = "error") -> None:
     """Write ``fact`` to ``path`` partitioned by creation year and month, sorted by time."""
     laid = (
         fact.withColumn("created_year", F.year("created_date"))

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starforge.functions import title_case
 from starforge.operators.arith import instant_wall_clock, wall_clock_instant
+from starforge.streaming.sinks import read_batches, write_batch
 from starforge.streaming.status_state import FEED_SCHEMA
 
 
@@ -36,11 +37,11 @@ def hourly_counts_stream(feed: DataFrame, watermark: str = "3 days") -> DataFram
 def start_hourly_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                         watermark: str = "3 days", files_per_trigger: int = 1,
                         available_now: bool = True) -> StreamingQuery:
-    """Append finished hours to ``table`` (one folder per micro-batch, rewritten on replay)."""
+    """Append finished hours to ``table``, each micro-batch exactly once."""
     feed = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        write_batch(batch, batch_id, table)
 
     writer = (hourly_counts_stream(feed, watermark).writeStream.outputMode("append")
               .foreachBatch(write).option("checkpointLocation", checkpoint))
@@ -49,4 +50,5 @@ def start_hourly_stream(spark: SparkSession, source: str, table: str, checkpoint
 
 
 def read_hourly(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop("batch")
+    schema = "window_start timestamp_ntz, window_end timestamp_ntz, status string, updates bigint"
+    return read_batches(spark, table, schema).drop("batch")

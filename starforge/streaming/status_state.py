@@ -6,9 +6,8 @@ the latest one by (updated_at, update_id).  A maximum does not depend on arrival
 order, so late messages only win when they are later, and the result equals the
 same computation over the whole feed.
 
-Each micro-batch's changed rows are written to ``<table>/batch=<id>`` with
-overwrite, so a batch replayed after a restart rewrites the same folder and
-nothing is counted twice.  The table is read by taking, per request, the row of
+Each micro-batch's changed rows are written once per batch id (see
+``streaming.sinks``), so a batch replayed after a restart is not written twice.  The table is read by taking, per request, the row of
 the newest batch (merge on read); ``compact_state`` folds the batches into one.
 """
 
@@ -19,10 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.functions import title_case
+from starforge.streaming.sinks import read_batches, write_batch
 
 FEED_SCHEMA = ("update_id BIGINT, unique_key STRING, updated_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, "
                "status STRING, closed_date STRING, agency STRING, resolution_description STRING")
 STATE_COLUMNS = ("unique_key", "update_id", "updated_at", "status", "updates")
+STATE_SCHEMA = "unique_key string, update_id bigint, updated_at timestamp_ntz, status string, updates bigint"
 
 
 def status_state_stream(feed: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def status_state_stream(feed: DataFrame) -> DataFrame:
 
 def _upsert_batch(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        write_batch(batch, batch_id, table)
     return write
 
 
@@ -56,11 +57,11 @@ def start_status_stream(spark: SparkSession, source: str, table: str, checkpoint
 
 def read_state(spark: SparkSession, table: str) -> DataFrame:
     """The current state: per request, the row written by the newest batch."""
-    rows = spark.read.parquet(table)
+    rows = read_batches(spark, table, STATE_SCHEMA)
     latest = rows.groupBy("unique_key").agg(F.max(F.struct("batch", *STATE_COLUMNS[1:])).alias("_r"))
     return latest.select("unique_key", *[F.col("_r." + c).alias(c) for c in STATE_COLUMNS[1:]])
 
 
 def compact_state(spark: SparkSession, table: str, out: str) -> None:
     """Write the merged current state as one table (for readers that prefer no merge)."""
-    read_state(spark, table).write.mode("overwrite").parquet(out)
+    read_state(spark, table).write.mode("error").parquet(out)

@@ -68,4 +68,4 @@ def test_csv_landing_stream_picks_up_new_files_once(spark, tmp_path):
         csv_drop.start_csv_drop_stream(spark, str(landing), out, bad, ckpt).awaitTermination()
     rows = {r.unique_key: r for r in csv_drop.read_ingested(spark, out).collect()}
     assert set(rows) == {"1", "2", "3"} and rows["3"].descriptor == "x\ny"
-    assert [(r.file_name, r.line_no) for r in spark.read.parquet(bad).collect()] == [("b.csv", 4)]
+    assert [(r.file_name, r.line_no) for r in csv_drop.read_malformed(spark, bad).collect()] == [("b.csv", 4)]

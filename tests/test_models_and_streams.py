@@ -69,3 +69,90 @@ def test_csv_landing_stream_picks_up_new_files_once(spark, tmp_path):
     rows = {r.unique_key: r for r in csv_drop.read_ingested(spark, out).collect()}
     assert set(rows) == {"1", "2", "3"} and rows["3"].descriptor == "x\ny"
     assert [(r.file_name, r.line_no) for r in csv_drop.read_malformed(spark, bad).collect()] == [("b.csv", 4)]
+
+
+def test_within_week_classifier_learns_a_clear_signal(spark):
+    # made-up requests: type A always closes within hours, type B takes weeks
+    import random
+
+    rnd = random.Random(5)
+    t0 = dt.datetime(2023, 1, 1)
+    rows = []
+    for i in range(1500):
+        fast = rnd.random() < 0.5
+        created = t0 + dt.timedelta(hours=i * 5)
+        closed = created + dt.timedelta(hours=rnd.uniform(1, 48) if fast else rnd.uniform(300, 900))
+        rows.append((i, created, closed, "A" if fast else "B", "Queens", "X", "ONLINE"))
+    kept = spark.createDataFrame(rows, "src_order long, created_date timestamp_ntz, closed_date timestamp_ntz, "
+                                       "complaint_type string, borough string, agency string, "
+                                       "open_data_channel_type string")
+    run = models.closure_within_week_classifier(kept)
+    assert run.metrics["test_auc"] > 0.95
+    preds = run.predictions.collect()
+    assert preds and all(0.0 <= r.probability <= 1.0 for r in preds)
+    assert sum(r.actual == r.predicted for r in preds) / len(preds) > 0.9
+
+
+def test_hourly_windows_match_exact_counts_for_in_order_feed(spark):
+    from starforge.streaming import hourly
+
+    t = dt.datetime(2024, 5, 1, 8, 10)
+    schema = ("update_id long, unique_key string, updated_at timestamp_ntz, received_at timestamp_ntz, "
+              "status string, closed_date string, agency string, resolution_description string")
+    # made-up feed in event-time order, one duplicate delivery, spanning five days
+    rows = [(i, f"k{i % 7}", t + dt.timedelta(minutes=37 * i), t + dt.timedelta(minutes=37 * i + 5),
+             ["open", "Closed", "in progress"][i % 3], None, "A", None) for i in range(200)]
+    rows.append(rows[10])
+    base = scratch_path(spark, "hourly-test")
+    src, table, ckpt = f"{base}/in", f"{base}/hours", f"{base}/ckpt"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(src)
+    hourly.start_hourly_stream(spark, src, table, ckpt, watermark="1 hour").awaitTermination()
+    got = {(r.window_start, r.status): r.updates for r in hourly.read_hourly(spark, table).collect()}
+    exact = {}
+    for r in rows[:200]:
+        key = (r[2].replace(minute=0), {"open": "Open", "Closed": "Closed", "in progress": "In Progress"}[r[4]])
+        exact[key] = exact.get(key, 0) + 1
+    assert got and all(exact[k] == v for k, v in got.items())
+    newest = max(r[2] for r in rows)
+    # the deduplication in front of the aggregation holds the aggregation's watermark
+    # one more delay behind, so hours older than two delays are final
+    closed_hours = {k: v for k, v in exact.items() if k[0] + dt.timedelta(hours=3) <= newest}
+    assert all(got.get(k) == v for k, v in closed_hours.items())
+
+
+def test_geo_hotspots_match_grid_brute_force(spark):
+    import random
+
+    from starforge.operators.incidents import geo_hotspots
+
+    rnd = random.Random(9)
+    # made-up coordinates: background noise plus two dense blobs, one spanning two cells
+    pts = [(40.5 + rnd.random() * 0.4, -74.2 + rnd.random() * 0.5) for _ in range(3000)]
+    pts += [(40.7012 + rnd.random() * 0.003, -73.9012 + rnd.random() * 0.003) for _ in range(150)]
+    pts += [(40.8012 + rnd.random() * 0.008, -73.8012 + rnd.random() * 0.003) for _ in range(200)]
+    df = spark.createDataFrame(pts, "latitude double, longitude double")
+    spots = geo_hotspots(df, cell_degrees=0.005, sigmas=3.0, min_requests=5).collect()
+    import math
+    import statistics
+
+    cells = {}
+    for lat, lon in pts:
+        c = (math.floor(lat / 0.005), math.floor(lon / 0.005))
+        cells[c] = cells.get(c, 0) + 1
+    mean, sd = statistics.fmean(cells.values()), statistics.pstdev(cells.values())
+    hot = {c for c, n in cells.items() if n >= 5 and n >= mean + 3 * sd}
+    seen, groups = set(), []
+    for c in sorted(hot):
+        if c in seen:
+            continue
+        stack, group = [c], set()
+        while stack:
+            x = stack.pop()
+            if x in seen:
+                continue
+            seen.add(x)
+            group.add(x)
+            stack += [(x[0] + dy, x[1] + dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1) if (x[0] + dy, x[1] + dx) in hot]
+        groups.append(group)
+    assert sorted(s.requests for s in spots) == sorted(sum(cells[c] for c in g) for g in groups)
+    assert sorted(s.cells for s in spots) == sorted(len(g) for g in groups)

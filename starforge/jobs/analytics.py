@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from starforge.jobs.activity import ADDRESS_SQL, kept_with_passthrough
 from starforge.jobs.staging import CLASSIFIED_STAGING_SQL
 from starforge.jobs.warehouse import load_warehouse

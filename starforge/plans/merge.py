@@ -29,7 +29,7 @@ def _current(spark: SparkSession, root: str) -> Warehouse:
 def apply_updates(spark: SparkSession, root: str, updates: DataFrame) -> tuple[str, Warehouse]:
     """Publish a new version whose fact has each request's latest feed update applied."""
     wh = _current(spark, root)
-    fact = materialize(merge_status_updates(wh.fact, updates))
+    fact = merge_status_updates(wh.fact, updates)
     version, written, _ = write_version(spark, root, Warehouse(fact, wh.dim_complaint_type, wh.dim_borough,
                                                                wh.dim_date))
     return version, written
@@ -41,8 +41,7 @@ def upsert_extract(spark: SparkSession, root: str, staging: DataFrame) -> tuple[
     wh = _current(spark, root)
     classified = materialize(classify_staging(staging))
     result = upsert_requests(wh, kept_rows(classified))
-    fact = materialize(result.fact)
-    merged = Warehouse(fact, result.dim_complaint_type, result.dim_borough, wh.dim_date)
+    merged = Warehouse(result.fact, result.dim_complaint_type, result.dim_borough, wh.dim_date)
     version, written, _ = write_version(spark, root, merged, {"rejects": rejected_rows(classified)})
     return version, written
 

@@ -30,7 +30,7 @@ from starforge.operators.quality import QualityError, failed_rules, quality_audi
 from starforge.operators.reports import Warehouse, table_row_counts
 from starforge.operators.star import Star, build_star
 from starforge.plans import export, layout, views
-from starforge.session import checkpoint_root, materialize
+from starforge.session import checkpoint_root
 
 WAREHOUSE_CONF = "spark.starforge.warehouse.dir"
 IDENTITY_NAMES = {t: t for t in ("dim_complaint_type", "dim_borough", "dim_date", "service_requests")}
@@ -108,8 +108,10 @@ def refresh_star(spark: SparkSession, staging: DataFrame, root: str, fail_on_vio
     written, so the previous version stays current.
     """
     star: Star = build_star(staging)
-    fact = materialize(star.fact)
-    tables = {**star.tables(), "service_requests": fact}
+    # the fact's lineage is a checkpointed numbering plus two lookups in small
+    # dimensions, so the audit and the write recompute it cheaply from there
+    fact = star.fact
+    tables = star.tables()
     audit = quality_audit(tables, IDENTITY_NAMES).collect()
     failed = failed_rules(audit)
     if failed and fail_on_violation:

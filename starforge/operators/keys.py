@@ -28,11 +28,12 @@ def dense_ids(df: DataFrame, order: str | list[str], id_col: str, num_buckets: i
     unique.  The result does not depend on how the input is partitioned.
     """
     cols = [order] if isinstance(order, str) else list(order)
-    spark = df.sparkSession
-    if num_buckets is None:
-        num_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution sizes the buckets from the data
+    # (coalescing merges adjacent ranges, so bucket order stays range order); the
+    # bucket ids are read inside the stage that the checkpoint below freezes.
+    ranged = df.repartitionByRange(*cols) if num_buckets is None else df.repartitionByRange(num_buckets, *cols)
     ordered = (
-        df.repartitionByRange(num_buckets, *cols)
+        ranged
         .sortWithinPartitions(*cols)
         .withColumn("__dense_bucket", F.spark_partition_id())
         .withColumn("__dense_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("__dense_bucket").cast("bigint"), 33))

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starforge.functions import title_case
 from starforge.operators.arith import instant_wall_clock, wall_clock_instant
-from starforge.streaming.sinks import read_batches, write_batch
+from starforge.streaming.sinks import read_batches, start_with_state_partitions, write_batch
 from starforge.streaming.status_state import FEED_SCHEMA
 
 
@@ -36,7 +36,7 @@ def hourly_counts_stream(feed: DataFrame, watermark: str = "3 days") -> DataFram
 
 def start_hourly_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                         watermark: str = "3 days", files_per_trigger: int = 1,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Append finished hours to ``table``, each micro-batch exactly once."""
     feed = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
@@ -46,7 +46,7 @@ def start_hourly_stream(spark: SparkSession, source: str, table: str, checkpoint
     writer = (hourly_counts_stream(feed, watermark).writeStream.outputMode("append")
               .foreachBatch(write).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_state_partitions(spark, writer, state_partitions)
 
 
 def read_hourly(spark: SparkSession, table: str) -> DataFrame:

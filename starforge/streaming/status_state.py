@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.functions import title_case
-from starforge.streaming.sinks import read_batches, write_batch
+from starforge.streaming.sinks import read_batches, start_with_state_partitions, write_batch
 
 FEED_SCHEMA = ("update_id BIGINT, unique_key STRING, updated_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, "
                "status STRING, closed_date STRING, agency STRING, resolution_description STRING")
@@ -46,13 +46,14 @@ def _upsert_batch(table: str):
 
 
 def start_status_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                        files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                        files_per_trigger: int = 1, available_now: bool = True,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Start the stream over Parquet feed files landing in ``source``."""
     feed = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
     writer = (status_state_stream(feed).writeStream.outputMode("update")
               .foreachBatch(_upsert_batch(table)).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_state_partitions(spark, writer, state_partitions)
 
 
 def read_state(spark: SparkSession, table: str) -> DataFrame:

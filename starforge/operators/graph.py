@@ -1,10 +1,9 @@
-"""Connected components by iterative minimum-label propagation.
+"""Connected components by minimum labels that jump along earlier labels.
 
-Each round joins the edge list with the current labels and keeps, per node, the
-smallest label seen among itself and its neighbours; rounds repeat until no
-label changes (the number of rounds is bounded by the graph's diameter).  The
-labels are checkpointed every round so the plan does not grow with the number
-of rounds and a lost executor only costs the current round.
+Each round a node takes the smallest label among its neighbours and itself, and then the
+label of that label.  Chains therefore shorten by a constant factor per round, and the number of
+rounds grows with the logarithm of the longest one.  Labels are checkpointed every round,
+so the plan does not grow and a lost executor only costs the current round.
 """
 
 from __future__ import annotations
@@ -15,23 +14,28 @@ from pyspark.sql import functions as F
 from starforge.session import materialize
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component``: the smallest node id of each node's component.
 
-    ``nodes`` has a ``node`` column, ``edges`` has ``src`` and ``dst`` (undirected);
-    node ids are comparable (numbers).
+    ``nodes`` has a ``node`` column, ``edges`` has ``src`` and ``dst`` (undirected, both in
+    ``nodes``); node ids are comparable (numbers).
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = materialize(both.distinct())
     labels = materialize(nodes.select("node").distinct().withColumn("component", F.col("node")))
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "component")
-        updated = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component"))
-        updated = materialize(updated)
+    while True:
+        # the smallest label next to a node goes to the node and to the node its label names
+        offered = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")) \
+            .agg(F.min("component").alias("offer"))
+        near = labels.join(offered, "node", "left").withColumn("offer", F.least("component", "offer"))
+        hooked = near.select("node", F.col("offer").alias("component")).unionByName(
+            near.where("offer < component").select(F.col("component").alias("node"), F.col("offer").alias("component")))
+        hooked = materialize(hooked.groupBy("node").agg(F.min("component").alias("component")))
+        jumped = hooked.join(hooked.toDF("component", "further"), "component").select(
+            "node", F.col("further").alias("component"))
+        updated = materialize(jumped)
         changed = updated.join(labels.withColumnRenamed("component", "_old"), "node") \
             .where(F.col("component") != F.col("_old")).limit(1).count()
         labels = updated
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

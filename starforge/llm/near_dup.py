@@ -15,6 +15,7 @@ belong to different groups are compared pair by pair between the groups, in tile
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -88,58 +89,61 @@ def signatures(text: np.ndarray, shingle: np.ndarray, times: np.ndarray, texts:
 
 
 def sketch(docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
-    """``id, bag_key, bands, registers, bag`` of every text with a word.
-
-    ``bag`` holds the sorted shingles, each 48-bit hash followed by its 16-bit number of times (65,535 at
-    most); ``registers`` a 16-bit digest of each register.
-    """
-    schema = pa.schema([("id", pa.int64()), ("bag_key", pa.binary()), ("bands", pa.list_(pa.int64())),
-                        ("registers", pa.binary()), ("bag", pa.binary())])
+    """``id, bag_key, bands, registers`` of every text with a word: a digest of its bag, one hash per
+    band, and 8 bits of each register."""
+    schema = pa.schema([("id", pa.int64()), ("bag_key", pa.binary()), ("bands", pa.list_(pa.int64())), ("registers", pa.binary())])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import hashlib
-
         for b in batches:
             for lo, hi, data, offsets in byte_groups(b.column(1), 1 << 19):
                 text, shingle, times = bags(*word_hashes(data, offsets))
-                bits = signatures(text, shingle, times, hi - lo).view(np.uint64)
-                mixed = mix(bits)
+                mixed = mix(signatures(text, shingle, times, hi - lo).view(np.uint64))
                 bands = np.zeros((hi - lo, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
                 for k in range(ROWS):
-                    bands = mix(bands * np.uint64(31) + mixed[:, k::ROWS][:, :BANDS])
-                digests = (mixed >> np.uint64(48)).astype("<u2")
-                packed = (shingle << np.uint64(16)) | np.minimum(times, 65535).astype(np.uint64)
-                edges = np.searchsorted(text, np.arange(hi - lo + 1))
+                    bands = mix(bands * np.uint64(31) + mixed[:, k::ROWS])
+                digests = (mixed >> np.uint64(56)).astype(np.uint8)
+                counted = mix(shingle) * times.astype(np.uint64)
+                edges = np.searchsorted(text, np.arange(hi - lo + 1)).tolist()
                 some = [i for i in range(hi - lo) if edges[i] < edges[i + 1]]
-                bag = [packed[edges[i]:edges[i + 1]].tobytes() for i in some]
+                keys = [blake2b(counted[edges[i]:edges[i + 1]].tobytes(), digest_size=16).digest() for i in some]
                 yield pa.RecordBatch.from_arrays([
-                    b.column(0).slice(lo, hi - lo).take(pa.array(some, pa.int64())),
-                    pa.array([hashlib.blake2b(x, digest_size=16).digest() for x in bag], pa.binary()),
+                    b.column(0).slice(lo, hi - lo).take(pa.array(some, pa.int64())), pa.array(keys, pa.binary()),
                     pa.array(list(bands[some].view(np.int64)), pa.list_(pa.int64())),
-                    pa.array([digests[i].tobytes() for i in some], pa.binary()),
-                    pa.array(bag, pa.binary())], schema=schema)
+                    pa.array([digests[i].tobytes() for i in some], pa.binary())], schema=schema)
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col)).where("id IS NOT NULL").mapInArrow(
-        rows, "id long, bag_key binary, bands array<long>, registers binary, bag binary")
+        rows, "id long, bag_key binary, bands array<long>, registers binary")
+
+
+def whole_bags(docs: DataFrame) -> DataFrame:
+    """``id, bag`` of ``docs`` (id, text): 32-bit hashes of all shingles in order, repeated ones as often
+    as they stand in the text."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for lo, hi, data, offsets in byte_groups(b.column(1)):
+                shingles, n = ngram_hashes(*word_hashes(data, offsets), SHINGLE)
+                short, ends = (shingles >> np.uint64(32)).astype("<u4"), np.cumsum(n).tolist()
+                found = [np.sort(short[start:end]).tobytes() for start, end in zip([0, *ends], ends)]
+                yield pa.RecordBatch.from_arrays([b.column(0).slice(lo, hi - lo), pa.array(found, pa.binary())], ["id", "bag"])
+
+    return docs.mapInArrow(rows, "id long, bag binary")
 
 
 def bag_similarity(a: bytes, b: bytes) -> float:
-    """Weighted Jaccard similarity: common shingles over all, both counted with their times."""
-    a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-    times = lambda x: (x & np.uint64(65535)).astype(np.int64)
-    _, i, j = np.intersect1d(a >> np.uint64(16), b >> np.uint64(16), assume_unique=True, return_indices=True)
-    common = np.minimum(times(a)[i], times(b)[j]).sum()
-    return float(common / (times(a).sum() + times(b).sum() - common))
+    """Weighted Jaccard similarity of two sorted bags: common shingles over all, repeats counted."""
+    (a, many_a), (b, many_b) = (np.unique(np.frombuffer(x, "<u4"), return_counts=True) for x in (a, b))
+    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    common = np.minimum(many_a[i], many_b[j]).sum()
+    return float(common / (many_a.sum() + many_b.sum() - common))
 
 
-def verified(pairs: DataFrame, bag_of: DataFrame, least: float) -> DataFrame:
+def verified(pairs: DataFrame, bag: DataFrame, least: float) -> DataFrame:
     """The ``src, dst`` of ``pairs`` whose bags overlap by at least ``least``, with ``similarity``."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             found = [bag_similarity(x.as_buffer(), y.as_buffer()) for x, y in zip(b.column(2), b.column(3))]
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(found, pa.float64())], ["src", "dst", "similarity"])
 
-    bag = bag_of.select("id", "bag")
     return (
         pairs.join(bag.toDF("dst", "dst_bag"), "dst").join(bag.toDF("src", "src_bag"), "src")
         .select("src", "dst", "src_bag", "dst_bag").mapInArrow(compare, "src long, dst long, similarity double")
@@ -156,7 +160,7 @@ def pairs_between_groups(members: DataFrame, least: float) -> DataFrame:
     floor = least - 4 * (least * (1 - least) / REGISTERS) ** 0.5
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        registers = np.stack([np.frombuffer(r, np.uint16) for r in tile["registers"]])
+        registers = np.stack([np.frombuffer(r, np.uint8) for r in tile["registers"]])
         ids, component, left, right = (tile[c].to_numpy() for c in ("id", "component", "left", "right"))
         found = [np.zeros((0, 2), np.int64)]
         others = np.flatnonzero(right)
@@ -194,18 +198,22 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, text_col: str = "text",
         return spark.read.parquet(path)
 
     sketches = kept(sketch(docs, text_col, id_col), "sketches")
-    first = sketches.groupBy("bag_key").agg(F.min("id").alias("first"))
-    copies = kept(sketches.select("id", "bag_key").join(first, "bag_key").select("id", "first"), "copies")
-    texts = sketches.join(copies.where("id = first").select("id"), "id", "left_semi")
-
-    banded = texts.select("id", F.posexplode("bands").alias("band", "bucket"))
-    # the leader is the first by a hash that differs from band to band
-    order = F.struct(F.xxhash64("id", "band").alias("by"), F.col("id"))
-    leaders = banded.groupBy("bucket").agg(F.min(order).alias("leader"), F.count("*").alias("size")).where("size > 1")
-    buckets = kept(banded.join(leaders, "bucket").select("bucket", "size", "id", F.col("leader.id").alias("leader")), "buckets")
-    pair = [F.least("id", "leader").alias("src"), F.greatest("id", "leader").alias("dst")]
-    led = buckets.where("id != leader").select(*pair).distinct()
-    links = kept(verified(led, texts, least), "links")
+    # copies have equal sketches: any of them stands for the text
+    texts = kept(sketches.groupBy("bag_key").agg(F.min("id").alias("id"), F.first("bands").alias("bands"),
+                                                 F.first("registers").alias("registers")), "texts")
+    copies = kept(sketches.select("id", "bag_key").join(texts.select("bag_key", F.col("id").alias("first")), "bag_key")
+                  .select("id", "first"), "copies")
+
+    banded = texts.select("id", F.explode("bands").alias("bucket"))
+    # ids crossed with a hash of the bucket put another text first in every bucket
+    turned = F.col("id").bitwiseXOR(F.xxhash64("bucket"))
+    leaders = banded.groupBy("bucket").agg(F.min(turned).alias("turned"), F.count("*").alias("size")).where("size > 1")
+    buckets = kept(banded.join(leaders, "bucket").select(
+        "bucket", "size", "id", F.col("turned").bitwiseXOR(F.xxhash64("bucket")).alias("leader")), "buckets")
+    led = buckets.where("id != leader").select(F.least("id", "leader").alias("src"), F.greatest("id", "leader").alias("dst")).distinct()
+    met = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col)).join(buckets.select("id").distinct(), "id", "left_semi")
+    bag = kept(whole_bags(met), "bags")
+    links = kept(verified(led, bag, least), "links")
     nodes = links.select(F.explode(F.array("src", "dst")).alias("node"))
     groups = connected_components(nodes, links)
 
@@ -216,7 +224,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, text_col: str = "text",
                                          F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members")).where("a != b")
     torn = torn.groupBy("members").agg(F.min("bucket").alias("bucket")).select("bucket")
     members = grouped.join(torn, "bucket", "left_semi").join(texts.select("id", "registers"), "id")
-    more = kept(verified(pairs_between_groups(members, least).join(led, ["src", "dst"], "left_anti"), texts, least), "more-links")
+    more = kept(verified(pairs_between_groups(members, least).join(led, ["src", "dst"], "left_anti"), bag, least), "more-links")
     if not more.isEmpty():
         links = links.unionByName(more)
         groups = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)

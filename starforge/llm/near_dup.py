@@ -116,32 +116,36 @@ def sketch(docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
 
 
 def whole_bags(docs: DataFrame) -> DataFrame:
-    """``id, bag`` of ``docs`` (id, text): 32-bit hashes of all shingles in order, repeated ones as often
-    as they stand in the text."""
+    """``id, bag`` of ``docs`` (id, text): sorted 32-bit hashes of all shingles.  The second, third ...
+    occurrence of a shingle has a hash of its own, so common hashes count common occurrences."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for lo, hi, data, offsets in byte_groups(b.column(1)):
                 shingles, n = ngram_hashes(*word_hashes(data, offsets), SHINGLE)
-                short, ends = (shingles >> np.uint64(32)).astype("<u4"), np.cumsum(n).tolist()
-                found = [np.sort(short[start:end]).tobytes() for start, end in zip([0, *ends], ends)]
+                found = []
+                for one in np.split(shingles, np.cumsum(n)[:-1]):
+                    one = np.sort(one)
+                    before = np.arange(len(one)) - np.searchsorted(one, one)
+                    found.append(np.unique((mix(one + before.astype(np.uint64)) >> np.uint64(32)).astype("<u4")).tobytes())
                 yield pa.RecordBatch.from_arrays([b.column(0).slice(lo, hi - lo), pa.array(found, pa.binary())], ["id", "bag"])
 
     return docs.mapInArrow(rows, "id long, bag binary")
 
 
-def bag_similarity(a: bytes, b: bytes) -> float:
-    """Weighted Jaccard similarity of two sorted bags: common shingles over all, repeats counted."""
-    (a, many_a), (b, many_b) = (np.unique(np.frombuffer(x, "<u4"), return_counts=True) for x in (a, b))
-    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    common = np.minimum(many_a[i], many_b[j]).sum()
-    return float(common / (many_a.sum() + many_b.sum() - common))
+def bag_similarities(a: bytes, others: list[bytes]) -> np.ndarray:
+    """Weighted Jaccard similarity of one bag with each of ``others``: common shingles over all."""
+    a, sizes = np.frombuffer(a, "<u4"), np.array([len(b) // 4 for b in others])
+    every = np.frombuffer(b"".join(others), "<u4")
+    common = a[np.minimum(np.searchsorted(a, every), len(a) - 1)] == every
+    shared = np.add.reduceat(common, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return shared / (len(a) + sizes - shared)
 
 
 def verified(pairs: DataFrame, bag: DataFrame, least: float) -> DataFrame:
     """The ``src, dst`` of ``pairs`` whose bags overlap by at least ``least``, with ``similarity``."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = [bag_similarity(x.as_buffer(), y.as_buffer()) for x, y in zip(b.column(2), b.column(3))]
+            found = [bag_similarities(x, [y])[0] for x, y in zip(b.column(2).to_pylist(), b.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(found, pa.float64())], ["src", "dst", "similarity"])
 
     return (
@@ -151,24 +155,28 @@ def verified(pairs: DataFrame, bag: DataFrame, least: float) -> DataFrame:
     )
 
 
-def pairs_between_groups(members: DataFrame, least: float) -> DataFrame:
-    """Pairs in one bucket but different groups whose registers promise ``least`` similarity.
+def links_between_groups(members: DataFrame, least: float) -> DataFrame:
+    """Links between texts in one bucket but different groups, one for each pair of groups.
 
-    ``members`` has bucket, size, id, component and registers.  Buckets are dealt into tiles of
-    about TILE x TILE members.  The promise allows four standard deviations of error.
+    ``members`` has bucket, size, id, component, registers and bag.  Buckets are dealt into tiles of
+    about TILE x TILE members.  Bags are compared where the registers promise ``least`` similarity,
+    less four standard deviations of error.
     """
     floor = least - 4 * (least * (1 - least) / REGISTERS) ** 0.5
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         registers = np.stack([np.frombuffer(r, np.uint8) for r in tile["registers"]])
-        ids, component, left, right = (tile[c].to_numpy() for c in ("id", "component", "left", "right"))
-        found = [np.zeros((0, 2), np.int64)]
-        others = np.flatnonzero(right)
+        ids, group, left, right = (tile[c].to_numpy(copy=True) for c in ("id", "component", "left", "right"))
+        bag, others, found = tile["bag"].tolist(), np.flatnonzero(right), []
         for i in np.flatnonzero(left):
-            near = others[(component[others] != component[i]) & (ids[others] != ids[i])]
+            near = others[group[others] != group[i]]
             near = near[(registers[near] == registers[i]).mean(1) >= floor]
-            found.append(np.stack([np.minimum(ids[near], ids[i]), np.maximum(ids[near], ids[i])], 1))
-        return pd.DataFrame(np.concatenate(found), columns=["src", "dst"]).drop_duplicates()
+            for some in (near[k:k + 256] for k in range(0, len(near), 256)):
+                for j in some[bag_similarities(bag[i], [bag[j] for j in some]) >= least]:
+                    if group[j] != group[i]:
+                        found.append((ids[i], ids[j]))
+                        group[group == group[j]] = group[i]
+        return pd.DataFrame(found, columns=["src", "dst"], dtype="int64")
 
     parts = F.ceil(F.col("size") / TILE).cast("int")
     mine = F.pmod(F.xxhash64("id"), parts).cast("int")
@@ -176,18 +184,17 @@ def pairs_between_groups(members: DataFrame, least: float) -> DataFrame:
         F.least("mine", other).alias("row"), F.greatest("mine", other).alias("column")))
     return (
         members.withColumn("parts", parts).withColumn("mine", mine).withColumn("tile", F.explode(tiles))
-        .select("bucket", "tile", "id", "component", "registers",
+        .select("bucket", "tile", "id", "component", "registers", "bag",
                 (F.col("mine") == F.col("tile.row")).alias("left"), (F.col("mine") == F.col("tile.column")).alias("right"))
         .groupBy("bucket", "tile").applyInPandas(compare, "src long, dst long").distinct()
     )
 
 
 def near_duplicates(docs: DataFrame, least: float = 0.8, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """``doc_id, class_id, links`` of every row of ``docs`` with an id.
+    """``doc_id, class_id`` of every row of ``docs`` with an id.
 
     Texts are linked when their bags of five-word shingles overlap by ``least`` or more; ``class_id`` is the
-    smallest id that links lead to, ``links`` the number of different texts linked to the text (found for
-    its class; copies share it).  Texts of one to four words are one shingle.  Null, empty and wordless
+    smallest id that links lead to.  Texts of one to four words are one shingle.  Null, empty and wordless
     texts are linked to nothing.  Ids must be unique; rows with a null id are left out.
     """
     spark = docs.sparkSession
@@ -223,16 +230,13 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, text_col: str = "text",
     torn = grouped.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"),
                                          F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members")).where("a != b")
     torn = torn.groupBy("members").agg(F.min("bucket").alias("bucket")).select("bucket")
-    members = grouped.join(torn, "bucket", "left_semi").join(texts.select("id", "registers"), "id")
-    more = kept(verified(pairs_between_groups(members, least).join(led, ["src", "dst"], "left_anti"), bag, least), "more-links")
+    members = grouped.join(torn, "bucket", "left_semi").join(texts.select("id", "registers"), "id").join(bag, "id")
+    more = kept(links_between_groups(members, least), "more-links")
     if not more.isEmpty():
-        links = links.unionByName(more)
+        links = links.select("src", "dst").unionByName(more)
         groups = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
 
-    degree = links.select(F.explode(F.array("src", "dst")).alias("first")).groupBy("first").agg(F.count("*").alias("links"))
-    classes = groups.withColumnRenamed("node", "first").join(degree, "first")
-    found = copies.join(classes, "first", "left").select(
-        F.col("id").alias("doc_id"), F.coalesce("component", "first").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
-    alone = docs.select(F.col(id_col).cast("long").alias("doc_id")).where("doc_id IS NOT NULL")
-    return alone.join(found, "doc_id", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).cast("long").alias("links"))
+    found = copies.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
+        F.col("id").alias("doc_id"), F.coalesce("component", "first").alias("class_id")).where("doc_id != class_id")
+    everyone = docs.select(F.col(id_col).cast("long").alias("doc_id")).where("doc_id IS NOT NULL")
+    return everyone.join(found, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))

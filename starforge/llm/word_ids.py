@@ -12,13 +12,13 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable
+from itertools import islice
 
 import numpy as np
 
 ID = np.dtype("<u4")
-WHOLE = re.compile(
-    "[\\t\\x0b\\x0c\\r\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]|  | \\n|\\n |\\n\\n|<\\|"
-).search
+SPACES = ("  ", " \n", "\n ", "\n\n", "\t", "\r", "\v", "\f")
+WIDE_SPACE = re.compile("[\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]").search
 MARK = "^"
 """Stands between words sent to the library together; words that hold it go alone."""
 
@@ -26,7 +26,7 @@ MARK = "^"
 class WordIds:
     """Encodes texts to little-endian unsigned 32-bit ids (``bytes``, four per token)."""
 
-    def __init__(self, path: str, max_words: int = 800_000):
+    def __init__(self, path: str, max_words: int = 1_200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -58,14 +58,15 @@ class WordIds:
         out: list[bytes] = [b""] * len(texts)
         whole, cut = [], {}
         for i, t in enumerate(texts):
-            if WHOLE(t):
+            if "<|" in t or any(s in t for s in SPACES) or not (t.isascii() or WIDE_SPACE(t) is None):
                 whole.append(i)
             elif t:
                 cut[i] = (t[0] + t[1:].replace("\n", " \n")).split(" ")
         for i, ids in zip(whole, self._ids([texts[i] for i in whole])):
             out[i] = ids
         if len(self._known) > self._max_words:
-            self._known.clear()
+            # the frequent words came first
+            self._known = dict(islice(self._known.items(), self._max_words // 2))
         # the first word of a text has no space before it: it is encoded by itself
         firsts = self._ids([w[0] for w in cut.values()])
         parts = {i: [first, *map(self._known.get, words[1:])] for (i, words), first in zip(cut.items(), firsts)}

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.operators import feed as feed_ops
-from starforge.session import read_table
+from starforge.plans.merge import append_clean_feed, apply_updates
+from starforge.plans.refresh import write_version
+from starforge.session import read_table, scratch_path
 from starforge.jobs.sqltext import sql_title, sql_ts
+from starforge.jobs.warehouse import load_warehouse
 
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,8 +17,11 @@ def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The update feed with repeated deliveries removed (one row per update_id)."""
-    return feed_ops.dedup_feed(_updates(spark, data_dir)).select(*feed_ops.FEED_COLUMNS)
+    """The update feed without repeated deliveries (one row per update_id), as appended to a
+    clean feed table."""
+    table = scratch_path(spark, "clean-feed")
+    append_clean_feed(spark, _updates(spark, data_dir), table)
+    return spark.read.schema(_updates(spark, data_dir).select(*feed_ops.FEED_COLUMNS).schema).parquet(table)
 
 
 def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +41,11 @@ def unmatched_update_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse fact with each request's latest feed update applied."""
-    fact = read_table(spark, data_dir, "wh_service_requests")
-    return feed_ops.merge_status_updates(fact, _updates(spark, data_dir))
+    """The warehouse fact rewritten, as a new version, with each request's latest feed update."""
+    root = scratch_path(spark, "updated-warehouse")
+    write_version(spark, root, load_warehouse(spark, data_dir), write_extract=False, publish=False)
+    _, updated = apply_updates(spark, root, _updates(spark, data_dir), write_extract=False, publish=False)
+    return updated.fact
 
 
 def status_dwell_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.jobs.staging import BUILD_FACT_TABLE_SQL, CLASSIFIED_STAGING_SQL
 from starforge.jobs.warehouse import WH_NAMES, load_warehouse
-from starforge.operators import clean as clean_ops
-from starforge.operators.upsert import upsert_requests
 from starforge.plans import export, layout, views
-from starforge.plans.refresh import refresh_star, warehouse_root
+from starforge.plans.merge import upsert_extract
+from starforge.plans.refresh import refresh_star, warehouse_root, write_version
 from starforge.session import read_table, scratch_path
 
 
@@ -37,9 +36,12 @@ def flat_extract_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_request_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse fact after merging the cleaned staging extract into it by unique_key."""
-    kept = clean_ops.kept_rows(clean_ops.classify_staging(read_table(spark, data_dir, "request_staging")))
-    return upsert_requests(load_warehouse(spark, data_dir), kept).fact
+    """The warehouse fact after merging the staging extract into it by unique_key; new dimension
+    members and the extract's rejects are written with it."""
+    root = scratch_path(spark, "upserted-warehouse")
+    write_version(spark, root, load_warehouse(spark, data_dir), write_extract=False, publish=False)
+    _, merged = upsert_extract(spark, root, read_table(spark, data_dir, "request_staging"), write_extract=False, publish=False)
+    return merged.fact
 
 
 def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:

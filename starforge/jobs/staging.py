@@ -20,7 +20,7 @@ from starforge.operators import clean as clean_ops
 from starforge.operators import star as star_ops
 from starforge.operators.keys import dense_ids
 from starforge.jobs import sqltext as sq
-from starforge.session import read_table
+from starforge.session import read_table, scratch_path
 
 
 def staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +106,11 @@ def clean_service_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every staging row the cleaning sets aside, with the first rule it broke."""
-    classified = clean_ops.classify_staging(staging(spark, data_dir))
-    return clean_ops.rejected_rows(classified)
+    """Every staging row the cleaning sets aside, with the first rule it broke, as written to a
+    rejects table of its own."""
+    table = scratch_path(spark, "rejects")
+    clean_ops.rejected_rows(clean_ops.classify_staging(staging(spark, data_dir))).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 def build_dim_complaint_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,8 @@ def duplicate_incident_groups(kept: DataFrame, window_seconds: int = 3600) -> Da
     rows = materialize(kept.select(
         "src_order", "created_date", "complaint_type",
         normalize_address("incident_address").alias("address"),
-        F.round(F.col("latitude").cast("decimal(12,8)"), 4).alias("lat4"),
-        F.round(F.col("longitude").cast("decimal(12,8)"), 4).alias("lon4"),
+        F.round(F.col("latitude").cast("decimal(38,20)"), 4).alias("lat4"),
+        F.round(F.col("longitude").cast("decimal(38,20)"), 4).alias("lon4"),
     ))
     by_address = sessionize(
         rows.where(F.col("address").isNotNull()).select("address", "created_date", "src_order"),

@@ -34,6 +34,12 @@ def _calendar(df: DataFrame, ts: str) -> DataFrame:
     })
 
 
+def _bins(train: DataFrame, categorical: list[str]) -> int:
+    """Enough split bins for every category, one for unseen ones included."""
+    most = max(train.agg(*[F.count_distinct(c) for c in categorical]).first())
+    return max(256, most + 2)
+
+
 def _pipeline(categorical: list[str], numeric: list[str], estimator) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=c + "_ix", handleInvalid="keep") for c in categorical]
     assembler = VectorAssembler(inputCols=[c + "_ix" for c in categorical] + numeric, outputCol="features")
@@ -69,7 +75,7 @@ def closure_time_model(fact: DataFrame, split: dt.datetime = dt.datetime(2024, 1
     lo, hi = F.lit(split).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
     train = rows.where(F.col("created_date") < lo)
     test = rows.where((F.col("created_date") >= lo) & (F.col("created_date") < hi))
-    gbt = GBTRegressor(labelCol="label", featuresCol="features", maxDepth=5, maxIter=40, maxBins=256,
+    gbt = GBTRegressor(labelCol="label", featuresCol="features", maxDepth=5, maxIter=40, maxBins=_bins(train, ["complaint_type", "borough"]),
                        lossType="absolute", stepSize=0.2, seed=17)
     model = _pipeline(["complaint_type", "borough"], ["hour", "weekday", "month"], gbt).fit(train)
     scored = model.transform(test)
@@ -115,7 +121,8 @@ def closure_within_week_classifier(kept: DataFrame, horizon_days: int = 7, test_
     t = F.unix_micros(wall_clock_instant("created_date"))
     cut_value = rows.select(t.alias("t")).approxQuantile("t", [1 - test_share], 0.001)[0]
     train, test = rows.where(t < cut_value), rows.where(t >= cut_value)
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxDepth=4, maxIter=20, maxBins=256, seed=17)
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxDepth=4, maxIter=20, seed=17,
+                        maxBins=_bins(train, ["complaint_type", "borough", "agency", "channel"]))
     model = _pipeline(["complaint_type", "borough", "agency", "channel"], ["hour", "weekday", "month"],
                       gbt).fit(train)
     scored = model.transform(test)

@@ -26,23 +26,25 @@ def _current(spark: SparkSession, root: str) -> Warehouse:
     return read_star(spark, version)
 
 
-def apply_updates(spark: SparkSession, root: str, updates: DataFrame) -> tuple[str, Warehouse]:
-    """Publish a new version whose fact has each request's latest feed update applied."""
+def apply_updates(spark: SparkSession, root: str, updates: DataFrame, **options) -> tuple[str, Warehouse]:
+    """Publish a new version whose fact has each request's latest feed update applied.
+    ``options`` go to ``write_version``."""
     wh = _current(spark, root)
     fact = merge_status_updates(wh.fact, updates)
     version, written, _ = write_version(spark, root, Warehouse(fact, wh.dim_complaint_type, wh.dim_borough,
-                                                               wh.dim_date))
+                                                               wh.dim_date), **options)
     return version, written
 
 
-def upsert_extract(spark: SparkSession, root: str, staging: DataFrame) -> tuple[str, Warehouse]:
+def upsert_extract(spark: SparkSession, root: str, staging: DataFrame, **options) -> tuple[str, Warehouse]:
     """Publish a new version with a staging extract merged in: new dimension members,
-    fact rows updated by key or appended; the extract's rejects are kept with it."""
+    fact rows updated by key or appended; the extract's rejects are kept with it.
+    ``options`` go to ``write_version``."""
     wh = _current(spark, root)
     classified = materialize(classify_staging(staging))
     result = upsert_requests(wh, kept_rows(classified))
     merged = Warehouse(result.fact, result.dim_complaint_type, result.dim_borough, wh.dim_date)
-    version, written, _ = write_version(spark, root, merged, {"rejects": rejected_rows(classified)})
+    version, written, _ = write_version(spark, root, merged, {"rejects": rejected_rows(classified)}, **options)
     return version, written
 
 

@@ -75,10 +75,11 @@ class RefreshResult:
 
 
 def write_version(spark: SparkSession, root: str, wh: Warehouse, extras: dict | None = None,
-                  write_extract: bool = True, publish: bool = True) -> tuple[str, Warehouse, dict]:
+                  write_extract: bool = True, publish: bool = True, validate=None) -> tuple[str, Warehouse, dict]:
     """Write the four tables (plus ``extras``: name -> DataFrame) as a new version of
     ``root``, then the manifest that publishes it; optionally register the tables and
-    report views.  Returns the version path, the tables read back, and row counts."""
+    report views.  ``validate`` gets the written tables before anything is published and returns
+    further tables to keep; if it raises, the version stays unpublished.  Returns the version path, the tables read back, and row counts."""
     version = f"{root}/v={int(time.time() * 1e6)}"
     for name, df in (("dim_complaint_type", wh.dim_complaint_type), ("dim_borough", wh.dim_borough),
                      ("dim_date", wh.dim_date)):
@@ -87,6 +88,8 @@ def write_version(spark: SparkSession, root: str, wh: Warehouse, extras: dict |
     for name, df in (extras or {}).items():
         df.write.mode("error").parquet(f"{version}/{name}")
     written = read_star(spark, version)
+    for name, df in (validate(written) if validate else {}).items():
+        df.write.mode("error").parquet(f"{version}/{name}")
     if write_extract:
         export.write_extract(export.denormalize(written), f"{version}/extract", mode="error")
     counts = {r["table_name"]: r["row_count"] for r in table_row_counts(written.tables()).collect()}
@@ -103,21 +106,21 @@ def refresh_star(spark: SparkSession, staging: DataFrame, root: str, fail_on_vio
     """Clean ``staging``, build the star, validate it, write it as a new version and
     publish it (report views and flat extract included).
 
-    Validation runs on the built tables before anything is written.  With
+    Validation reads the written tables before they are published.  With
     ``fail_on_violation`` a failed rule raises :class:`QualityError` and nothing is
-    written, so the previous version stays current.
+    published, so the previous version stays current.
     """
     star: Star = build_star(staging)
-    # the fact's lineage is a checkpointed numbering plus two lookups in small
-    # dimensions, so the audit and the write recompute it cheaply from there
-    fact = star.fact
+    audit = []
+
+    def validate(written: Warehouse) -> dict[str, DataFrame]:
+        audit.extend(quality_audit(written.tables(), IDENTITY_NAMES).collect())
+        failed = failed_rules(audit)
+        if failed and fail_on_violation:
+            raise QualityError("star failed validation: " + ", ".join(failed))
+        return {"audit": spark.createDataFrame(audit, "table_name string, rule string, violations bigint, passed boolean")}
+
     tables = star.tables()
-    audit = quality_audit(tables, IDENTITY_NAMES).collect()
-    failed = failed_rules(audit)
-    if failed and fail_on_violation:
-        raise QualityError("star failed validation: " + ", ".join(failed))
-    wh = Warehouse(fact, tables["dim_complaint_type"], tables["dim_borough"], tables["dim_date"])
-    audit_df = spark.createDataFrame(audit, "table_name string, rule string, violations bigint, passed boolean")
-    version, written, counts = write_version(spark, root, wh, {"rejects": star.rejects, "audit": audit_df},
-                                             write_extract, publish)
+    wh = Warehouse(star.fact, tables["dim_complaint_type"], tables["dim_borough"], tables["dim_date"])
+    version, written, counts = write_version(spark, root, wh, {"rejects": star.rejects}, write_extract, publish, validate)
     return RefreshResult(version, written, spark.read.parquet(f"{version}/rejects"), audit, counts)

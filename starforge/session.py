@@ -51,15 +51,3 @@ def materialize(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from the folder ``data_dir``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it has fewer partitions.
-
-    CPU-heavy row-wise work (text cleaning, CSV parsing) runs inside the scan's
-    tasks; an input stored as one large row group would otherwise be cleaned by
-    a single task.  Large inputs already arrive in many splits and pass through
-    unchanged, so this adds no shuffle at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

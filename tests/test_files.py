@@ -1,6 +1,7 @@
 """CSV ingest, flat extract round trip, fact layout pruning and JDBC, on made-up
 files and small tables."""
 
+import csv
 import datetime as dt
 import os
 import tempfile
@@ -39,6 +40,39 @@ def test_csv_ingest_binds_by_name_and_reports_bad_records(spark):
     assert [(r.file_name, r.line_no) for r in bad] == [("b.csv", 4)]
 
 
+def test_csv_ingest_equals_the_csv_module(spark, sf001):
+    columns = ["unique_key", "created_date", "descriptor", "borough", "resolution_description"]
+    lines = read_table(spark, sf001, "csv_lines").orderBy("file_name", "line_no").collect()
+    files = {}
+    for r in lines:
+        files.setdefault(r.file_name, []).append(r.line)
+    d, want = tempfile.mkdtemp(prefix="csv-same-"), []
+    for name, text in files.items():
+        _write(d, name, "\n".join(text) + "\n")
+        head, *records = csv.reader(line + "\n" for line in text)
+        head = [h.strip().lower().replace(" ", "_") for h in head]
+        want += [tuple(dict(zip(head, r)).get(c) or None for c in columns) for r in records if r and len(r) == len(head)]
+    got = [tuple(r) for r in ingest_csv(spark, d).select(*columns).collect()]
+    assert any(r[0] is None for r in want)  # records that start with a comma
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_csv_ingest_keeps_new_columns_and_reads_other_encodings(spark):
+    d = tempfile.mkdtemp(prefix="csv-latin-")
+    with open(os.path.join(d, "a.csv"), "wb") as f:
+        f.write("Unique Key,Straße\n1,Café\n".encode("latin-1"))
+    row = ingest_csv(spark, d, encoding="ISO-8859-1").first()
+    assert row["unique_key"] == "1" and row["straße"] == "Café"
+
+
+def test_an_unclosed_quote_costs_only_its_own_record(spark):
+    # a made-up damaged export
+    d, bad = tempfile.mkdtemp(prefix="csv-quote-"), os.path.join(tempfile.mkdtemp(prefix="csv-bad-"), "bad")
+    _write(d, "a.csv", 'Unique Key,Borough\n1,QUEENS\n2,"BRONX,x\n3,QUEENS\n4,BRONX\n')
+    assert {r.unique_key for r in ingest_csv(spark, d, bad).collect()} == {"1", "3", "4"}
+    assert [r.line_no for r in spark.read.parquet(bad).collect()] == [3]
+
+
 def test_line_numbers_follow_the_file(spark):
     d = tempfile.mkdtemp(prefix="lines-")
     _write(d, "x.txt", "\n".join(f"line {i}" for i in range(1, 2001)) + "\n")

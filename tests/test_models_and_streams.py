@@ -35,6 +35,16 @@ def _feed_rows():
     ]
 
 
+def test_closure_time_model_takes_any_number_of_types(spark):
+    # made-up requests of 300 complaint types
+    start = dt.datetime(2023, 6, 1)
+    rows = [(i, start + dt.timedelta(hours=10 * i), start + dt.timedelta(hours=10 * i + 1 + i % 7), i % 300, i % 5) for i in range(900)]
+    fact = spark.createDataFrame(rows, "request_id long, created_date timestamp_ntz, closed_date timestamp_ntz, "
+                                       "complaint_type_id int, borough_id int")
+    run = models.closure_time_model(fact)
+    assert run.predictions.count() == sum(r[1].year == 2024 for r in rows)
+
+
 def test_status_stream_restarts_without_loss_or_double_counting(spark):
     schema = "update_id long, unique_key string, updated_at timestamp_ntz, received_at timestamp_ntz, " \
              "status string, closed_date string"

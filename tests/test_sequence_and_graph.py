@@ -68,6 +68,16 @@ def test_connected_components_on_chains(spark):
     assert comp[200] == 200 and comp[300] == 300
 
 
+def test_connected_components_on_a_long_chain(spark):
+    # a chain of 500 links in mixed order, whose smallest node stands at one end
+    order = list(range(1, 501))
+    random.Random(3).shuffle(order)
+    chain = [0, *order]
+    e = spark.createDataFrame(list(zip(chain, chain[1:])), "src long, dst long")
+    n = spark.createDataFrame([(x,) for x in chain], "node long")
+    assert {r.component for r in connected_components(n, e).collect()} == {0}
+
+
 def test_duplicate_incident_groups_brute_force(spark):
     # made-up requests: a few addresses and places, times within hours of each other
     rnd = random.Random(11)

@@ -153,15 +153,3 @@ def test_merges_publish_new_versions_and_are_idempotent(spark, sf0001):
     assert n1 == feed.select("update_id").distinct().count()
     assert merge.append_clean_feed(spark, feed, table) == 0
     assert spark.read.parquet(table).count() == n1
-
-
-def test_spread_only_touches_inputs_with_too_few_splits(spark):
-    from starforge.session import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread_out = spread(narrow)
-    assert spread_out.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread_out.collect()) == list(range(1000))

@@ -125,16 +125,16 @@ class ByteNetwork:
 
 
 def learn_quality(docs: DataFrame, labelled: DataFrame, sample: int = 2000, longest: int = 8000) -> ByteNetwork:
-    """A network fitted on ``sample`` rows of ``labelled`` (doc_id, label 0 or 1).
+    """A network fitted on about ``sample`` rows of ``labelled`` (doc_id, label 0 or 1).
 
-    The rows are chosen by a hash of doc_id among the texts of at most ``longest`` bytes, so
+    The rows are drawn by a hash of doc_id; texts of more than ``longest`` bytes are left out, so
     what comes to the driver is bounded.  Without any labelled text the network is untrained.
     """
     fits = docs.where(F.octet_length("text").between(1, longest)).select("doc_id", "text")
-    rows = (
-        labelled.where("label IN (0, 1)").select("doc_id", "label").join(fits, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).collect()
-    )
+    labelled = labelled.where("label IN (0, 1)").select("doc_id", "label")
+    share = min(1.0, sample / max(1, labelled.count()))
+    drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    rows = sorted(drawn.join(fits, "doc_id").collect())
     network = ByteNetwork()
     if rows:
         network.learn([r["text"].encode() for r in rows], np.array([r["label"] for r in rows], np.float32))

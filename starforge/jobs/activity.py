@@ -43,6 +43,16 @@ def repeat_complaint_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.repeat_sessions(kept_with_passthrough(spark, data_dir))
 
 
+def agency_closure_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each agency's closed requests that took longer than their type's target time."""
+    return activity.closure_targets_missed(kept_with_passthrough(spark, data_dir), read_table(spark, data_dir, "closure_targets"))
+
+
+def complaint_surge_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with unusually many complaints of one category in one borough."""
+    return activity.surge_days(kept_with_passthrough(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
@@ -94,3 +104,21 @@ s AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(created_date) - epoch_us(
                   OVER (PARTITION BY address, complaint_type ORDER BY created_date, src_order) AS sid FROM g)
 SELECT address, complaint_type, min(created_date) AS session_start, max(created_date) AS session_end,
        count(*) AS requests FROM s GROUP BY address, complaint_type, sid"""
+
+AGENCY_CLOSURE_TARGETS_SQL = CLASSIFIED_STAGING_SQL + f""",
+ct AS (SELECT {_sql_upper_unknown('agency')} AS agency,
+              epoch_us(closed_date) - epoch_us(created_date) > target_hours * 3600000000 AS late
+       FROM kept JOIN closure_targets USING (complaint_type) WHERE closed_date >= created_date)
+SELECT agency, count(*) AS closed_requests, count(*) FILTER (WHERE late) AS late_requests,
+       CAST((count(*) FILTER (WHERE late) * 20000 + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS late_pct
+FROM ct GROUP BY agency"""
+
+COMPLAINT_SURGE_DAYS_SQL = CLASSIFIED_STAGING_SQL + """,
+per_day AS (SELECT CAST(created_date AS DATE) AS day, borough, category, count(*) AS requests FROM kept GROUP BY ALL),
+before AS (SELECT a.day, a.borough, a.category, a.requests, coalesce(sum(b.requests), 0) AS s,
+             coalesce(sum(b.requests * b.requests), 0) AS q
+      FROM per_day a LEFT JOIN per_day b ON a.borough = b.borough AND a.category = b.category AND b.day BETWEEN a.day - 28 AND a.day - 1
+      GROUP BY ALL)
+SELECT day, borough, category, requests, s / 28.0 AS usual FROM before
+WHERE requests >= 3 AND 28 * requests > s AND (28 * requests - s) ** 2 > 9 * (28 * q - s * s)
+  AND day >= (SELECT min(day) FROM per_day) + 28"""

@@ -79,3 +79,10 @@ def closure_within_week_classifier(spark: SparkSession, data_dir: str) -> DataFr
     from a model trained on older filings."""
     path = scratch_path(spark, "closure-week-model")
     return models.closure_within_week_classifier(kept_with_passthrough(spark, data_dir), model_path=path).predictions
+
+
+def daily_intake_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected requests per borough and day of the last quarter of 2024, from a model trained on
+    earlier days; the model and its held-out error are saved for reuse."""
+    fact, boroughs = (read_table(spark, data_dir, name) for name in ("wh_service_requests", "wh_dim_borough"))
+    return models.intake_forecast(fact, boroughs, model_path=scratch_path(spark, "intake-model")).predictions

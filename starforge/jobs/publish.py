@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starforge.jobs.staging import BUILD_FACT_TABLE_SQL, CLASSIFIED_STAGING_SQL
-from starforge.jobs.warehouse import WH_NAMES, load_warehouse
+from starforge.jobs.warehouse import (BOROUGH_STATS_SQL, CATEGORY_SHARE_SQL, STATUS_DISTRIBUTION_SQL, TOP_COMPLAINTS_SQL,
+                                      WH_NAMES, load_warehouse)
+from starforge.operators.clean import classify_staging, kept_rows
+from starforge.operators.upsert import COMPARED, extract_changes
 from starforge.plans import export, layout, views
 from starforge.plans.merge import upsert_extract
 from starforge.plans.refresh import refresh_star, warehouse_root, write_version
@@ -45,9 +49,34 @@ def incremental_request_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registers the five report views over the warehouse; returns each view's row count."""
-    views.register_star(load_warehouse(spark, data_dir).tables())
-    return views.view_row_counts(spark, views.publish_report_views(spark))
+    """Publishes the five report views over the warehouse; returns each view's row count."""
+    return views.view_row_counts(spark, views.publish_views(spark, _warehouse_files(data_dir)))
+
+
+def _warehouse_files(data_dir: str) -> dict[str, str]:
+    return {logical: f"{data_dir.rstrip('/')}/{name}.parquet" for logical, name in WH_NAMES.items()}
+
+
+def published_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data of the four standard charts, read by view name in a session of its own."""
+    views.publish_views(spark, _warehouse_files(data_dir))
+    return views.chart_data(spark.newSession())
+
+
+def extract_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that the staging extract would add to the warehouse, change in it, or lacks."""
+    kept = kept_rows(classify_staging(read_table(spark, data_dir, "request_staging")))
+    return extract_changes(kept, load_warehouse(spark, data_dir))
+
+
+def request_lookup(spark: SparkSession, data_dir: str, borough_name: str = "Queens",
+                   complaint_type: str = "Illegal Parking") -> DataFrame:
+    """All requests of one complaint type in one borough, from a fact stored for such lookups."""
+    wh, path = load_warehouse(spark, data_dir), scratch_path(spark, "lookup-layout")
+    layout.write_lookup_layout(wh.fact, path)
+    boroughs = wh.dim_borough.where(F.col("borough_name") == borough_name).select("borough_id").distinct()
+    types = wh.dim_complaint_type.where(F.col("complaint_type") == complaint_type).select("complaint_type_id").distinct()
+    return layout.lookup_requests(spark, path, [r[0] for r in boroughs.collect()], [r[0] for r in types.collect()])
 
 
 # ---------------------------------------------------------------------------
@@ -110,3 +139,31 @@ SELECT (SELECT max(request_id) FROM wh_service_requests) + row_number() OVER (OR
        unique_key, created_date, closed_date, complaint_type_id, borough_id, descriptor, location_type,
        incident_zip, latitude, longitude, status
 FROM u WHERE unique_key NOT IN (SELECT unique_key FROM wh_service_requests)"""
+
+PUBLISHED_CHART_DATA_SQL = f"""
+WITH bars AS (
+  SELECT 'boroughs' AS chart, borough_name AS label, total_requests AS total, CAST(NULL AS DOUBLE) AS pct FROM ({BOROUGH_STATS_SQL})
+  UNION ALL SELECT 'categories', category, total_requests, pct FROM ({CATEGORY_SHARE_SQL})
+  UNION ALL SELECT 'top_complaints', complaint_type, total_requests, NULL FROM ({TOP_COMPLAINTS_SQL})
+  UNION ALL SELECT 'statuses', status, total, NULL FROM ({STATUS_DISTRIBUTION_SQL}))
+SELECT chart, CAST(row_number() OVER (PARTITION BY chart ORDER BY total DESC, label) AS INTEGER) AS position, label, total, pct
+FROM bars"""
+
+REQUEST_LOOKUP_SQL = """
+SELECT * FROM wh_service_requests
+WHERE borough_id IN (SELECT borough_id FROM wh_dim_borough WHERE borough_name = 'Queens')
+  AND complaint_type_id IN (SELECT complaint_type_id FROM wh_dim_complaint_type WHERE complaint_type = 'Illegal Parking')"""
+
+_COMPARED_SQL = ",\n         ".join(f"CASE WHEN n.{c} IS DISTINCT FROM o.{c} THEN '{c}' END" for c in COMPARED)
+
+EXTRACT_CHANGE_REPORT_SQL = CLASSIFIED_STAGING_SQL + f""",
+new_rows AS (SELECT * REPLACE (CAST(latitude AS DECIMAL(10,8)) AS latitude, CAST(longitude AS DECIMAL(11,8)) AS longitude) FROM kept),
+old_rows AS (SELECT f.*, c.complaint_type, b.borough_name AS borough FROM wh_service_requests f
+      LEFT JOIN wh_dim_complaint_type c USING (complaint_type_id) LEFT JOIN wh_dim_borough b USING (borough_id)
+      QUALIFY row_number() OVER (PARTITION BY f.unique_key ORDER BY f.request_id) = 1),
+compared AS (SELECT coalesce(n.unique_key, o.unique_key) AS unique_key,
+             CASE WHEN o.unique_key IS NULL THEN 'added' WHEN n.unique_key IS NULL THEN 'missing' ELSE 'changed' END AS change,
+             concat_ws(',', {_COMPARED_SQL}) AS differing
+      FROM new_rows n FULL JOIN old_rows o ON n.unique_key = o.unique_key)
+SELECT unique_key, change, CASE WHEN change = 'changed' THEN differing END AS changed_columns
+FROM compared WHERE change <> 'changed' OR differing <> ''"""

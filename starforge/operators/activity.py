@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starforge.functions import normalize_address, upper_or_unknown
 from starforge.operators.arith import ratio_half_up, seconds_between
 from starforge.operators.sequence import sessionize
+from starforge.session import materialize
 
 
 def agency_monthly_workload(kept: DataFrame) -> DataFrame:
@@ -104,3 +105,40 @@ def repeat_sessions(kept: DataFrame, gap_hours: float = 24) -> DataFrame:
         F.count(F.lit(1)).alias("requests"),
     ).drop("session")
 
+
+def closure_targets_missed(kept: DataFrame, targets: DataFrame) -> DataFrame:
+    """``agency, closed_requests, late_requests, late_pct``: closed requests per agency, and those
+    that took longer than the ``target_hours`` of their complaint type.
+
+    Requests closed before they were created and types without a target are left out.
+    """
+    closed = kept.where("closed_date >= created_date").join(targets, "complaint_type")
+    late = F.col("closed_date") > F.col("created_date") + F.make_dt_interval(F.lit(0), F.col("target_hours"))
+    return closed.groupBy(upper_or_unknown("agency").alias("agency")).agg(
+        F.count(F.lit(1)).alias("closed_requests"), F.count_if(late).alias("late_requests"),
+    ).withColumn("late_pct", ratio_half_up(F.col("late_requests"), F.col("closed_requests"), 2, 100))
+
+
+def surge_days(kept: DataFrame, days: int = 28, deviations: int = 3, min_requests: int = 3) -> DataFrame:
+    """``day, borough, category, requests, usual``: days with at least ``min_requests`` requests and more
+    than the mean of the ``days`` days before plus ``deviations`` standard deviations.
+
+    Days without requests count as 0.  The first ``days`` days of the data are not judged.  The limit is
+    compared in whole numbers: with n requests, and s and q the sum and sum of squares of the earlier
+    counts, n > s / days + deviations * sd means (days * n - s)^2 > deviations^2 * (days * q - s^2).
+    """
+    per_day = materialize(kept.groupBy(F.to_date("created_date").alias("day"), "borough", "category").agg(
+        F.count(F.lit(1)).alias("requests")))
+    first = per_day.agg(F.min("day")).first()[0]
+    # one row per day at most: the window stays small however many requests there are
+    before = Window.partitionBy("borough", "category").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    whole = lambda c: c.cast("decimal(18,0)")
+    n = whole(F.col("requests"))
+    judged = per_day.withColumns({
+        "_sum": whole(F.coalesce(F.sum("requests").over(before), F.lit(0))),
+        "_squares": F.coalesce(F.sum(n * n).over(before), F.lit(0)).cast("decimal(36,0)"),
+    }).where(F.datediff("day", F.lit(first)) >= days)
+    above = whole(n * days - F.col("_sum"))
+    spread = (F.col("_squares") * days - F.col("_sum") * F.col("_sum")) * deviations**2
+    return judged.where((n >= min_requests) & (above > 0) & (above * above > spread)).select(
+        "day", "borough", "category", "requests", (F.col("_sum").cast("double") / days).alias("usual"))

@@ -1,6 +1,6 @@
-"""Predictive models of request closing, trained and scored with Spark ML.
+"""Predictive models of request closing and intake, trained and scored with Spark ML.
 
-Both models are gradient-boosted trees over a few categorical and calendar
+The closing models are gradient-boosted trees over a few categorical and calendar
 features.  Categorical ids are indexed (unseen values get their own index), so
 the trees split on them as categories.  Training, scoring and evaluation all run
 as distributed Spark jobs; only the fitted model and a handful of metrics reach
@@ -16,14 +16,15 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions import upper_or_unknown
 from starforge.operators.arith import hours_between, wall_clock_instant
+from starforge.session import materialize
 
 
 def _calendar(df: DataFrame, ts: str) -> DataFrame:
@@ -137,3 +138,44 @@ def closure_within_week_classifier(kept: DataFrame, horizon_days: int = 7, test_
         F.col("prediction").cast("int").alias("predicted"),
     )
     return ModelRun(preds, model, metrics)
+
+
+def daily_intake(fact: DataFrame, dim_borough: DataFrame, end: dt.date) -> DataFrame:
+    """``borough_name, day, intake`` of every borough and day from the first request to before ``end``,
+    0 where nothing was filed."""
+    counts = fact.where("created_date IS NOT NULL").groupBy("borough_id", F.to_date("created_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n")).join(dim_borough, "borough_id").groupBy("borough_name", "day").agg(F.sum("n").alias("n"))
+    first = fact.agg(F.min(F.to_date("created_date"))).first()[0] or end
+    days = F.sequence(F.lit(min(first, end - dt.timedelta(days=1))), F.lit(end - dt.timedelta(days=1)))
+    grid = dim_borough.select("borough_name").distinct().withColumn("day", F.explode(days))
+    return grid.join(counts, ["borough_name", "day"], "left").select("borough_name", "day", F.coalesce("n", F.lit(0)).alias("intake"))
+
+
+def intake_forecast(fact: DataFrame, dim_borough: DataFrame, start: dt.date = dt.date(2024, 10, 1),
+                    end: dt.date = dt.date(2025, 1, 1), model_path: str | None = None) -> ModelRun:
+    """``day, borough_name, expected_requests`` for every borough and day in ``[start, end)``.
+
+    A Poisson regression on borough, weekday, month and a flattening trend learns from the days before
+    ``start``.  Metrics compare its mean squared error with expecting the intake of 364 days earlier.
+    """
+    spark = fact.sparkSession
+    rows = materialize(daily_intake(fact, dim_borough, end))
+    origin = F.lit(rows.agg(F.min("day")).first()[0] or start)
+    rows = rows.select("borough_name", "day", F.col("intake").cast("double").alias("label"), F.weekday("day").alias("weekday"),
+                       F.month("day").alias("month"), F.log1p(F.datediff("day", origin) / 365).alias("trend"))
+    kinds = ["borough_name", "weekday", "month"]
+    model = Pipeline(stages=[
+        StringIndexer(inputCols=kinds, outputCols=[c + "_ix" for c in kinds], handleInvalid="keep"),
+        OneHotEncoder(inputCols=[c + "_ix" for c in kinds], outputCols=[c + "_at" for c in kinds]),
+        VectorAssembler(inputCols=[*(c + "_at" for c in kinds), "trend"], outputCol="features"),
+        GeneralizedLinearRegression(family="poisson", link="log", regParam=0.001),
+    ]).fit(rows.where(F.col("day") < F.lit(start)))
+    coming = model.transform(rows.where(F.col("day") >= F.lit(start)))
+    earlier = rows.select("borough_name", F.date_add("day", 364).alias("day"), F.col("label").alias("year_ago"))
+    error = lambda guess: F.avg((F.col(guess) - F.col("label")) ** 2)
+    metrics = coming.join(earlier, ["borough_name", "day"]).agg(
+        error("prediction").alias("mse"), error("year_ago").alias("baseline_mse")).first().asDict()
+    if model_path:
+        model.write().save(model_path)
+        spark.createDataFrame([(json.dumps(metrics),)], "value string").coalesce(1).write.text(model_path + "-metrics")
+    return ModelRun(coming.select("day", "borough_name", F.col("prediction").alias("expected_requests")), model, metrics)

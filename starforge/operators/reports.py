@@ -178,10 +178,15 @@ def weekend_weekday_mix(wh: Warehouse) -> DataFrame:
 
 def slice_by_time(fact: DataFrame, start: dt.datetime, end: dt.datetime,
                   col: str = "created_date") -> DataFrame:
-    """Fact rows with ``start <= col < end``; on a layout partitioned by creation year
-    and month, also prunes partitions (see ``plans.layout``)."""
+    """Fact rows with ``start <= col < end``.  Where ``fact`` has the partition columns of
+    ``plans.layout``, only partitions that can hold such rows are read."""
     c = F.col(col)
-    return fact.where((c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(end).cast("timestamp_ntz")))
+    inside = (c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(end).cast("timestamp_ntz"))
+    if col == "created_date" and {"created_year", "created_month"} <= set(fact.columns):
+        last = end - dt.timedelta(microseconds=1)
+        month = F.col("created_year") * 100 + F.col("created_month")
+        inside &= month.between(start.year * 100 + start.month, last.year * 100 + last.month)
+    return fact.where(inside)
 
 
 def date_sliced_borough_stats(wh: Warehouse, start: dt.datetime, end: dt.datetime) -> DataFrame:

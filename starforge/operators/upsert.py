@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions import borough_code, category_of
+from starforge.operators.clean import dedup_by_key
 from starforge.operators.keys import dense_ids
 from starforge.operators.reports import Warehouse
 from starforge.operators.star import round_coordinates
@@ -93,3 +94,28 @@ def upsert_requests(wh: Warehouse, kept: DataFrame) -> UpsertResult:
     fresh = dense_ids(updates.join(keys, "unique_key", "left_anti"), "src_order", "_rank")
     appended = fresh.withColumn("request_id", F.col("_rank") + F.lit(top)).select(*fact.columns)
     return UpsertResult(merged.unionByName(appended), dim_ct, dim_b, new_ct, new_b)
+
+
+COMPARED = ("created_date", "closed_date", "complaint_type", "borough", "descriptor", "location_type", "incident_zip",
+            "latitude", "longitude", "status")
+
+
+def extract_changes(kept: DataFrame, wh: Warehouse) -> DataFrame:
+    """``unique_key, change, changed_columns`` of the requests that an extract would add or change, or
+    that it lacks: ``added``, ``changed`` or ``missing``.
+
+    ``kept`` are the extract's cleaned rows.  Of fact rows with one key the lowest request_id counts.
+    ``changed_columns`` is comma-joined, in the order of ``COMPARED``, and null unless ``changed``.
+    """
+    new = kept.withColumns(dict(zip(("latitude", "longitude"), round_coordinates("latitude", "longitude"))))
+    old = (
+        dedup_by_key(wh.fact, "unique_key", "request_id")
+        .join(wh.dim_complaint_type.select("complaint_type_id", "complaint_type"), "complaint_type_id", "left")
+        .join(wh.dim_borough.select("borough_id", F.col("borough_name").alias("borough")), "borough_id", "left")
+    )
+    side = lambda df, name: df.select("unique_key", F.struct(*COMPARED).alias(name))
+    both = side(new, "new").join(side(old, "old"), "unique_key", "full")
+    differing = F.concat_ws(",", *(F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), c) for c in COMPARED))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "missing").when(differing != "", "changed")
+    return both.select("unique_key", change.alias("change"), F.when(change == "changed", differing).alias("changed_columns")) \
+        .where("change IS NOT NULL")

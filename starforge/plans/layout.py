@@ -1,4 +1,4 @@
-"""Storage layout of the fact table for lookups by time.
+"""Storage layouts of the fact table: for lookups by time, and by borough and complaint type.
 
 The fact is written partitioned by creation year and month (rows without a
 creation time land in the null partition) and sorted by creation time inside
@@ -16,6 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.operators.reports import slice_by_time
+
 PARTITION_COLUMNS = ("created_year", "created_month")
 
 
@@ -42,12 +44,22 @@ def read_fact_range(spark: SparkSession, path: str, start: dt.datetime, end: dt.
     """Fact rows with ``start <= created_date < end``, reading only the partitions
     (year, month) that can hold them."""
     df = spark.read.parquet(path)
-    ym = F.col("created_year") * 100 + F.col("created_month")
-    last = end - dt.timedelta(microseconds=1)
-    pruned = df.where(ym.between(start.year * 100 + start.month, last.year * 100 + last.month))
-    rows = pruned.where(
-        (F.col("created_date") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("created_date") < F.lit(end).cast("timestamp_ntz"))
-    )
     keep = columns or [c for c in df.columns if c not in PARTITION_COLUMNS]
-    return rows.select(*keep)
+    return slice_by_time(df, start, end).select(*keep)
+
+
+def write_lookup_layout(fact: DataFrame, path: str) -> None:
+    """Write ``fact`` for lookups by borough and complaint type: a folder per borough id, rows
+    sorted by complaint type id, so that file statistics tell which parts hold a type."""
+    order = ["borough_id", "complaint_type_id", "created_date", "request_id"]
+    (fact.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("stored_borough", F.col("borough_id"))
+     .write.partitionBy("stored_borough").parquet(path))
+
+
+def lookup_requests(spark: SparkSession, path: str, borough_ids: list[int], complaint_type_ids: list[int]) -> DataFrame:
+    """Fact rows with one of the borough ids and one of the complaint type ids, from a lookup layout.
+
+    Other boroughs' folders are not read, nor parts of files without the types."""
+    stored = spark.read.parquet(path)
+    return stored.where(F.col("stored_borough").isin(borough_ids) & F.col("borough_id").isin(borough_ids)
+                        & F.col("complaint_type_id").isin(complaint_type_ids)).drop("stored_borough")

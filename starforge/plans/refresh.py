@@ -26,11 +26,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.operators.keys import dense_ids
 from starforge.operators.quality import QualityError, failed_rules, quality_audit
 from starforge.operators.reports import Warehouse, table_row_counts
 from starforge.operators.star import Star, build_star
 from starforge.plans import export, layout, views
 from starforge.session import checkpoint_root
+from starforge.sources.csv_files import EXPORT_COLUMNS, ingest_csv
 
 WAREHOUSE_CONF = "spark.starforge.warehouse.dir"
 IDENTITY_NAMES = {t: t for t in ("dim_complaint_type", "dim_borough", "dim_date", "service_requests")}
@@ -96,8 +98,7 @@ def write_version(spark: SparkSession, root: str, wh: Warehouse, extras: dict |
     spark.createDataFrame(sorted(counts.items()), "table_name string, row_count bigint") \
         .coalesce(1).write.mode("error").json(f"{version}/manifest")
     if publish:
-        views.register_star(written.tables())
-        views.publish_report_views(spark)
+        views.publish_views(spark, {table: f"{version}/{table}" for table in views.TABLE_VIEWS})
     return version, written, counts
 
 
@@ -124,3 +125,13 @@ def refresh_star(spark: SparkSession, staging: DataFrame, root: str, fail_on_vio
     wh = Warehouse(star.fact, tables["dim_complaint_type"], tables["dim_borough"], tables["dim_date"])
     version, written, counts = write_version(spark, root, wh, {"rejects": star.rejects}, write_extract, publish, validate)
     return RefreshResult(version, written, spark.read.parquet(f"{version}/rejects"), audit, counts)
+
+
+def refresh_from_exports(spark: SparkSession, exports: str, root: str, corrupt_path: str | None = None) -> RefreshResult:
+    """``refresh_star`` from the CSV export files under ``exports``.
+
+    Records count as delivered in the order of file names and lines, however the files are read, so a
+    second run gives the same ids.  Malformed records are written to ``corrupt_path``.
+    """
+    records = ingest_csv(spark, exports, corrupt_path, EXPORT_COLUMNS, numbered=True)
+    return refresh_star(spark, dense_ids(records, ["file_name", "line_no"], "src_order").drop("file_name", "line_no"), root)

@@ -1,16 +1,21 @@
 """The five standard report views, readable by name from Spark SQL.
 
-The star's tables are registered as temporary views under fixed names and the
-reports are SQL views over those names.  A view stores its SQL, not its data, so
-re-pointing the table names at a refreshed star is all a refresh needs.
+The star's tables are views over their Parquet folders, under fixed names, and the
+reports are SQL views over those names.  All are kept in the session's current
+database, so later sessions on the same catalog read them by name.  A view stores its
+SQL, not its data: publishing a refreshed star only points the names at new folders.
 Each report aggregates the fact by dimension id before joining the dimension.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from starforge.operators.arith import ratio_half_up
 
 TABLE_VIEWS = {
     "service_requests": "sf_service_requests",
@@ -56,16 +61,13 @@ REPORT_VIEWS = {
 }
 
 
-def register_star(star: Mapping[str, DataFrame]) -> None:
-    """Point the fixed table names at the given star tables (logical name -> DataFrame)."""
+def publish_views(spark: SparkSession, folders: Mapping[str, str]) -> list[str]:
+    """Create or replace the views of the star's tables (logical name -> Parquet path) and the five
+    report views; returns the names of the latter."""
     for logical, view in TABLE_VIEWS.items():
-        star[logical].createOrReplaceTempView(view)
-
-
-def publish_report_views(spark: SparkSession) -> list[str]:
-    """Create (or replace) the five report views over the registered table names."""
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folders[logical]}`")
     for name, sql in REPORT_VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
     return list(REPORT_VIEWS)
 
 
@@ -73,3 +75,24 @@ def view_row_counts(spark: SparkSession, views: list[str]) -> DataFrame:
     """``view_name, row_count`` of each view."""
     parts = [f"SELECT '{v}' AS view_name, COUNT(*) AS row_count FROM {v}" for v in views]
     return spark.sql(" UNION ALL ".join(parts))
+
+
+CHARTS = {
+    "boroughs": ("vw_borough_stats", "borough_name", "total_requests"),
+    "categories": ("vw_category_stats", "category", "total_requests"),
+    "top_complaints": ("vw_top_complaints", "complaint_type", "total_requests"),
+    "statuses": ("vw_status_distribution", "status", "total"),
+}
+"""View, label and number behind each standard chart."""
+
+
+def chart_data(spark: SparkSession) -> DataFrame:
+    """``chart, position, label, total, pct``: the bars and slices of the standard charts, largest
+    first, from the published views.  ``pct`` is a category's share of all requests, else null."""
+    bars = reduce(DataFrame.unionByName, (
+        spark.table(view).select(F.lit(chart).alias("chart"), F.col(label).alias("label"), F.col(total).alias("total"))
+        for chart, (view, label, total) in CHARTS.items()))
+    of_chart = Window.partitionBy("chart")  # a row per bar
+    share = ratio_half_up(F.col("total"), F.sum("total").over(of_chart), 1, 100)
+    return bars.select("chart", F.row_number().over(of_chart.orderBy(F.desc("total"), "label")).alias("position"), "label", "total",
+                       F.when(F.col("chart") == "categories", share).alias("pct"))

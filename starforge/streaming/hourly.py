@@ -1,9 +1,10 @@
 """Hourly counts of status updates per status, by event time, as a stream.
 
 Event time is ``updated_at`` (wall-clock time, mapped to instants without any
-time zone).  The watermark bounds how late a message may
-arrive and still be counted; it also bounds the state: an hour's counts are
-emitted once the watermark passes its end and then dropped from memory.
+time zone).  Every micro-batch writes the counts that it changed, so the newest hours
+appear at once; readers take each hour's newest count.  The watermark bounds how late a
+message may arrive and still be counted, and with it the state: an hour behind the
+watermark is dropped from memory.
 Repeated deliveries (same ``update_id``, identical copies) are removed within
 the watermark, so that state is bounded too.
 """
@@ -37,13 +38,13 @@ def hourly_counts_stream(feed: DataFrame, watermark: str = "3 days") -> DataFram
 def start_hourly_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                         watermark: str = "3 days", files_per_trigger: int = 1,
                         available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
-    """Append finished hours to ``table``, each micro-batch exactly once."""
+    """Write changed hours to ``table``, each micro-batch exactly once."""
     feed = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, batch_id, table)
 
-    writer = (hourly_counts_stream(feed, watermark).writeStream.outputMode("append")
+    writer = (hourly_counts_stream(feed, watermark).writeStream.outputMode("update")
               .foreachBatch(write).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return start_with_state_partitions(spark, writer, state_partitions)
@@ -51,4 +52,5 @@ def start_hourly_stream(spark: SparkSession, source: str, table: str, checkpoint
 
 def read_hourly(spark: SparkSession, table: str) -> DataFrame:
     schema = "window_start timestamp_ntz, window_end timestamp_ntz, status string, updates bigint"
-    return read_batches(spark, table, schema).drop("batch")
+    newest = read_batches(spark, table, schema).groupBy("window_start", "window_end", "status").agg(F.max_by("updates", "batch"))
+    return newest.toDF("window_start", "window_end", "status", "updates")

@@ -10,7 +10,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from starforge.jobs import publish
 from starforge.jobs.warehouse import load_warehouse
+from starforge.operators.reports import slice_by_time
 from starforge.plans import export, layout
 from starforge.session import read_table, scratch_path
 from starforge.sources import jdbc
@@ -122,3 +124,28 @@ def test_jdbc_round_trip_in_process(spark):
     back = jdbc.read_parallel(spark, url, "t", "id", 7, props)
     assert back.rdd.getNumPartitions() == 7
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_time_slices_of_a_stored_fact_skip_partitions(spark, sf0001):
+    path = scratch_path(spark, "pruned")
+    layout.write_fact_layout(read_table(spark, sf0001, "wh_service_requests"), path)
+    sliced = slice_by_time(spark.read.parquet(path), dt.datetime(2023, 1, 1), dt.datetime(2024, 1, 1))
+    plan = sliced._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(created_year" in plan
+    assert {r.created_year for r in sliced.collect()} == {2023}
+
+
+def test_lookups_read_one_borough_and_push_the_type_down(spark, sf0001, capsys):
+    path = scratch_path(spark, "lookup")
+    layout.write_lookup_layout(read_table(spark, sf0001, "wh_service_requests"), path)
+    layout.lookup_requests(spark, path, [1], [2]).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(stored_borough" in plan and "EqualTo(complaint_type_id,2)" in plan
+
+
+def test_published_views_follow_a_refresh_in_other_sessions(spark, sf0001, sf001):
+    counts = []
+    for folder in (sf0001, sf001):
+        publish.publish_report_views(spark, folder)
+        counts.append(spark.newSession().sql("SELECT sum(total) FROM vw_status_distribution").first()[0])
+    assert counts == [read_table(spark, folder, "wh_service_requests").count() for folder in (sf0001, sf001)]

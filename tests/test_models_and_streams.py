@@ -22,6 +22,15 @@ def test_closure_time_model_beats_the_median(spark, sf001):
     assert len(reloaded.stages) == len(run.model.stages)
 
 
+def test_intake_forecast_beats_last_year(spark, sf001):
+    fact, boroughs = (read_table(spark, sf001, name) for name in ("wh_service_requests", "wh_dim_borough"))
+    run = models.intake_forecast(fact, boroughs)
+    assert run.metrics["mse"] <= 0.75 * run.metrics["baseline_mse"]
+    rows = run.predictions.collect()
+    assert len({(r.day, r.borough_name) for r in rows}) == len(rows) == 92 * boroughs.select("borough_name").distinct().count()
+    assert all(r.expected_requests >= 0 for r in rows)
+
+
 def _feed_rows():
     # made-up feed: key A gets a late message that is newer, key B a late one that is older,
     # message 3 is delivered twice
@@ -122,12 +131,7 @@ def test_hourly_windows_match_exact_counts_for_in_order_feed(spark):
     for r in rows[:200]:
         key = (r[2].replace(minute=0), {"open": "Open", "Closed": "Closed", "in progress": "In Progress"}[r[4]])
         exact[key] = exact.get(key, 0) + 1
-    assert got and all(exact[k] == v for k, v in got.items())
-    newest = max(r[2] for r in rows)
-    # the deduplication in front of the aggregation holds the aggregation's watermark
-    # one more delay behind, so hours older than two delays are final
-    closed_hours = {k: v for k, v in exact.items() if k[0] + dt.timedelta(hours=3) <= newest}
-    assert all(got.get(k) == v for k, v in closed_hours.items())
+    assert got == exact
 
 
 def test_geo_hotspots_match_grid_brute_force(spark):

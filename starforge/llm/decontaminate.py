@@ -1,14 +1,14 @@
 """Finds passages of benchmark items in training texts, edited and paraphrased ones included.
 
-Runs of four words shared by a text and an item are seeds.  A seed is worth more the fewer
-texts hold it, counted over all texts, so a run of everyday words that two texts share by chance
-starts nothing, while many shared runs do even when thousands of texts copy the same passage.
-Around the seeds the words of text and item are aligned (Smith-Waterman), which tolerates changed,
-missing and added words.
+Runs of four words shared by a text and an item are seeds.  Around every seed, however common, the
+words of text and item are aligned (Smith-Waterman), which tolerates changed, missing and added
+words; the alignment's score alone decides.  Only windows with too few words of the item to reach
+the score are spared the alignment.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from starforge.llm.bytes_of import byte_groups
 from starforge.llm.shingles import ngram_hashes, word_hashes
-from starforge.session import scratch_path
 
 SEED = 4
 WORD = np.dtype("<u4")
+NO_WORD = np.iinfo(WORD).max
 
 
 class Items:
@@ -53,63 +53,66 @@ class Items:
         return np.repeat(at, n), np.repeat(first, n) + within
 
 
-def candidates(docs: DataFrame, items: Items, text_col: str, id_col: str) -> DataFrame:
-    """``doc_id, item, first_word, seeds, words``: windows of the texts that share seeds with an item.
+def windows_with_seeds(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[tuple[int, int, int, bytes]]:
+    """(text's id, item, first word, words) of the windows of texts (id, text) that share seeds with an item.
 
-    A window is three item lengths long and starts at ``first_word``; windows overlap so that each
-    passage lies whole in one of them.
+    A window is three item lengths long and starts at the text's word ``first word``; windows overlap so
+    that each passage lies whole in one of them.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("item", pa.int32()), ("first_word", pa.int64()),
-                        ("seeds", pa.list_(pa.int64())), ("words", pa.binary())])
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for lo, hi, data, offsets in byte_groups(b.column(1)):
-                words, counts = word_hashes(data, offsets)
-                seeds, per_text = ngram_hashes(words, counts, SEED)
-                at, posting = items.hits(seeds)
-                if not len(at):
-                    continue
-                seeds_before = np.cumsum(per_text) - per_text
-                text = np.searchsorted(np.cumsum(per_text), at, "right")
-                item = items.item[posting]
-                length = items.lengths[item]
-                begins = at - seeds_before[text] - items.place[posting]  # where the item's first word would stand
-                window = begins // length
-                order = np.lexsort((window, item, text))
-                key = np.stack([text, item, window])[:, order]
-                edges = np.flatnonzero(np.concatenate([[True], (key[:, 1:] != key[:, :-1]).any(0), [True]]))
-                words = (words >> np.uint64(32)).astype(WORD)
-                words_before = np.cumsum(counts) - counts
-                doc_ids = b.column(0).slice(lo, hi - lo).to_pylist()
-                rows = []
-                for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
-                    t, i, w = key[:, start].tolist()
-                    n = int(items.lengths[i])
-                    first = max(0, w * n - n // 2)
-                    last = min(int(counts[t]), (w + 2) * n + n // 2)
-                    found = np.unique(seeds[at[order[start:end]]]).view(np.int64)
-                    piece = words[words_before[t] + first:words_before[t] + last]
-                    rows.append((doc_ids[t], i, first, found, piece.tobytes()))
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), schema.types)], schema=schema)
-
-    return docs.select(F.col(id_col).cast("long"), F.lower(text_col)).where(F.col(id_col).isNotNull()).mapInArrow(
-        search, "doc_id long, item int, first_word long, seeds array<long>, words binary")
-
-
-def align(item: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Best local alignment of ``item`` with each row of ``windows``: (score, last word's place).
-
-    A common word gives 1; a changed, missing or added one costs a half.  Words 0 of ``windows`` are
-    padding.
+    for b in batches:
+        for lo, hi, data, offsets in byte_groups(b.column(1)):
+            words, counts = word_hashes(data, offsets)
+            seeds, per_text = ngram_hashes(words, counts, SEED)
+            at, posting = items.hits(seeds)
+            if not len(at):
+                continue
+            seeds_before = np.cumsum(per_text) - per_text
+            text = np.searchsorted(np.cumsum(per_text), at, "right")
+            item = items.item[posting]
+            begins = at - seeds_before[text] - items.place[posting]  # where the item's first word would stand
+            words = (words >> np.uint64(32)).astype(WORD)
+            words_before = np.cumsum(counts) - counts
+            doc_ids = b.column(0).slice(lo, hi - lo).to_pylist()
+            for t, i, w in np.unique(np.stack([text, item, begins // items.lengths[item]]), axis=1).T.tolist():
+                n = int(items.lengths[i])
+                first = max(0, w * n - n // 2)
+                last = min(int(counts[t]), (w + 2) * n + n // 2)
+                yield doc_ids[t], i, first, words[words_before[t] + first:words_before[t] + last].tobytes()
+
+
+def laid_out(texts: list[np.ndarray], padding: int) -> np.ndarray:
+    """One row of words for each text, filled up with ``padding``."""
+    rows = np.full((len(texts), max(map(len, texts))), padding, WORD)
+    for row, words in zip(rows, texts):
+        row[:len(words)] = words
+    return rows
+
+
+def common_words(items: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """How many words each row of ``items`` has in common with the same row of ``windows``, in any order.
+    No alignment scores more."""
+    def counted(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        of = np.arange(len(rows), dtype=np.uint64)[:, None] << np.uint64(32)
+        return np.unique(of | rows, return_counts=True)
+
+    (a, times), (b, others) = counted(items), counted(windows)
+    at = np.minimum(np.searchsorted(b, a), len(b) - 1)
+    return np.bincount((a >> np.uint64(32)).astype(np.int64), np.where(b[at] == a, np.minimum(times, others[at]), 0), len(items))
+
+
+def align(items: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Best local alignment of each row of ``items`` with the same row of ``windows``: (score, last word's place).
+
+    A common word gives 1; a changed, missing or added one costs a half.  Rows are padded: those of
+    ``items`` with NO_WORD, those of ``windows`` with 0.
     """
     cost = np.float32(0.5)
     slope = np.arange(windows.shape[1] + 1, dtype=np.float32) * cost
     row = np.zeros((len(windows), windows.shape[1] + 1), np.float32)
     best, end = np.zeros(len(windows), np.float32), np.zeros(len(windows), np.int64)
-    for word in item:
+    for word in items.T:
         step = np.maximum(row - cost, 0)
-        step[:, 1:] = np.maximum(step[:, 1:], row[:, :-1] + np.where(windows == word, np.float32(1), -cost))
+        step[:, 1:] = np.maximum(step[:, 1:], row[:, :-1] + np.where(windows == word[:, None], np.float32(1), -cost))
         # words added to the text: the best earlier place less its distance
         row = np.maximum.accumulate(step + slope, axis=1) - slope
         place = row.argmax(1)
@@ -120,62 +123,61 @@ def align(item: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, least: float = 0.4, min_words: int = 6, min_evidence: float = 4.0,
-    block_bytes: int = 16_000_000, text_col: str = "text", id_col: str = "doc_id", item_col: str = "item_id",
+    docs: DataFrame, benchmark: DataFrame, least: float = 0.4, min_words: int = 6, block_bytes: int = 16_000_000,
+    text_col: str = "text", id_col: str = "doc_id", item_col: str = "item_id",
 ) -> DataFrame:
     """``doc_id, item_id, score, last_word`` of the items that stand in texts of ``docs``.
 
     ``score`` is the best alignment's score over the item's number of words: 1 for a whole exact copy.  Rows need
-    ``least``, an alignment worth ``min_words`` common words, and seeds whose rarities (log of 1 + texts / texts
-    with the seed) add up to ``min_evidence``.  ``last_word`` is the place in the text where the passage ends, words from 0.
+    ``least`` and an alignment worth ``min_words`` common words.  ``last_word`` is the place in the text where the
+    passage ends, words from 0.
 
     Null and empty texts match nothing; items of fewer than four words are too short to tell and are not searched;
     of items with equal text the smallest id is reported.  The benchmark goes to the tasks in blocks of about
     ``block_bytes``, with one pass over ``docs`` for each.
     """
-    spark = docs.sparkSession
     items = benchmark.where(F.col("text").isNotNull() & F.col(item_col).isNotNull()).groupBy(F.lower("text").alias("text")).agg(
         F.min(F.col(item_col).cast("long")).alias("item_id"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = 1 + size // block_bytes
-    texts = docs.count()
+    texts = docs.select(F.col(id_col).cast("long"), F.lower(text_col)).where(F.col(id_col).isNotNull())
     found = None
     for number in range(passes):
         block = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).orderBy("item_id").collect()
-        part = _leaks_of(spark, docs, Items([(r["item_id"], r["text"]) for r in block]), texts, least, min_words, min_evidence,
-                         text_col, id_col)
+        part = _leaks_of(texts, Items([(r["item_id"], r["text"]) for r in block]), least, min_words)
         found = part if found is None else found.unionByName(part)
     return found
 
 
-def _leaks_of(spark, docs, items: Items, texts: int, least: float, min_words: int, min_evidence: float, text_col: str, id_col: str) -> DataFrame:
-    path = scratch_path(spark, "passages")
-    candidates(docs, items, text_col, id_col).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
-    windows = spark.read.parquet(path)
-    seeds = windows.select("row", "doc_id", F.explode("seeds").alias("seed"))
-    rarity = seeds.groupBy("seed").agg(F.log1p(F.lit(texts) / F.count_distinct("doc_id")).alias("rarity"))
-    told = seeds.join(rarity, "seed").groupBy("row").agg(F.sum("rarity").alias("evidence")).where(F.col("evidence") >= min_evidence)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            doc_id, item, first = (b.column(k).to_numpy() for k in range(3))
-            for i in np.unique(item):
-                length = int(items.lengths[i])
-                of = np.flatnonzero(item == i)
-                for some in (of[k:k + max(1, 2_000_000 // (3 * length))] for k in range(0, len(of), max(1, 2_000_000 // (3 * length)))):
-                    laid = np.zeros((len(some), 3 * length + 1), WORD)
-                    for row, k in zip(laid, some.tolist()):
-                        words = np.frombuffer(b.column(3)[k].as_buffer(), WORD)
-                        row[:len(words)] = words
-                    best, end = align(items.words[i], laid)
-                    good = (best >= least * length) & (best >= min(min_words, length))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(doc_id[some][good]), pa.array(np.full(good.sum(), items.ids[i])),
-                         pa.array((best / length)[good].astype(np.float64)), pa.array((first[some] + end)[good])],
-                        ["doc_id", "item_id", "score", "last_word"])
-
-    scored = windows.join(told, "row", "left_semi").select("doc_id", "item", "first_word", "words").mapInArrow(
-        score, "doc_id long, item_id long, score double, last_word long")
+def _leaks_of(texts: DataFrame, items: Items, least: float, min_words: int, cells: int = 2_000_000) -> DataFrame:
+    def scored(places: dict[tuple[int, bytes], list[tuple[int, int]]]) -> Iterator[pa.RecordBatch]:
+        windows = sorted(places, key=lambda w: items.lengths[w[0]])
+        while windows:
+            # of similar length, the longest first
+            some = windows[-max(1, cells // (3 * int(items.lengths[windows[-1][0]]))):]
+            del windows[-len(some):]
+            length = items.lengths[[i for i, _ in some]]
+            needed = np.maximum(least * length, np.minimum(min_words, length))
+            wanted, words = laid_out([items.words[i] for i, _ in some], NO_WORD), laid_out([np.frombuffer(w, WORD) for _, w in some], 0)
+            able = np.flatnonzero(common_words(wanted, words) >= needed)
+            best, end = align(wanted[able], words[able])
+            rows = [(doc_id, items.ids[some[k][0]], score / length[k], first + last)
+                    for k, score, last in zip(able.tolist(), best.tolist(), end.tolist()) if score >= needed[k]
+                    for doc_id, first in places[some[k]]]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.float64(), pa.int64()))],
+                                                 ["doc_id", "item_id", "score", "last_word"])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, held = defaultdict(list), 0  # equal windows are aligned once
+        for doc_id, item, first, words in windows_with_seeds(batches, items):
+            places[item, words].append((doc_id, first))
+            held += len(words) + 200
+            if held > 64_000_000:
+                yield from scored(places)
+                places, held = defaultdict(list), 0
+        yield from scored(places)
+
     best = F.max(F.struct("score", (-F.col("last_word")).alias("before")))
-    return scored.groupBy("doc_id", "item_id").agg(best.alias("best")).select(
-        "doc_id", "item_id", "best.score", (-F.col("best.before")).alias("last_word"))
+    return texts.mapInArrow(search, "doc_id long, item_id long, score double, last_word long").groupBy("doc_id", "item_id").agg(
+        best.alias("best")).select("doc_id", "item_id", "best.score", (-F.col("best.before")).alias("last_word"))

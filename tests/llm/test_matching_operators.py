@@ -109,6 +109,17 @@ def test_leaks_are_found_edited_and_clean_texts_left_alone(spark):
     assert decontaminate.find_leaks(df, bench.where("item_id < 0")).count() == 0
 
 
+def test_edited_copies_with_one_common_run_are_found_in_many_texts(spark):
+    item = [f"w{i}" for i in range(40)]
+    edited = [w if i % 4 or i == 20 else "changed" for i, w in enumerate(item)]
+    edited[17] = edited[19] = "changed"  # w20 to w23 is the only run of four words left
+    assert sum(edited[i:i + 4] == item[i:i + 4] for i in range(37)) == 1
+    docs = [(i, " ".join([f"a{i}"] * 50 + edited + [f"b{i}"] * 50)) for i in range(30)]
+    df = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    found = decontaminate.find_leaks(df, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.last_word) for r in found) == [(i, 7, 89) for i in range(30)]
+
+
 def test_archives_round_trip(spark):
     rnd = random.Random(3)
     html = [None, "", "<p>é\r\n\r\n</p>", "same", "same", "same"] + ["".join(rnd.choices("abc \n", k=5000)) for _ in range(40)]

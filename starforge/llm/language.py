@@ -31,11 +31,12 @@ def letters(text: Column) -> Column:
 def learn_languages(labelled: DataFrame, texts: int = 400, longest: int = 20_000, size: int = 64_000) -> dict[str, bytes]:
     """A dictionary of at most ``size`` bytes for each value of ``lang`` in ``labelled`` (text, lang).
 
-    About ``texts`` texts of at most ``longest`` bytes are drawn per language, by a hash of the text,
-    so what comes to the driver is bounded.  An equal share of each text goes into the dictionary.
+    About ``texts`` different texts of at most ``longest`` bytes are drawn per language, by a hash of the
+    text, so what comes to the driver is bounded.  An equal share of each text goes into the dictionary.
     """
     fits = labelled.where(F.col("lang").isNotNull() & F.octet_length("text").between(1, longest))
-    counts = {r["lang"]: r["count"] for r in fits.groupBy("lang").count().collect()}
+    different = F.count_distinct(F.xxhash64("text")).alias("different")
+    counts = {r["lang"]: r["different"] for r in fits.groupBy("lang").agg(different).collect()}
     if not counts:
         return {}
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, texts / n))))

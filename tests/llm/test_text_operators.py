@@ -139,6 +139,11 @@ def test_languages_of_odd_texts(docs, empty):
         empty.selectExpr("text", "labels AS lang")) == {}
 
 
+def test_languages_of_mostly_copies_are_learned(spark):
+    rows = spark.range(40_000).selectExpr("concat('word', id % 4) AS text", "concat('lang', id % 4) AS lang")
+    assert set(language.learn_languages(rows)) == {"lang0", "lang1", "lang2", "lang3"}
+
+
 def test_folds_follow_the_checksum_of_the_id(spark):
     rows = spark.range(50).select(F.col("id").alias("doc_id")).withColumn("fold", queries.fold(5)).collect()
     assert all(r.fold == zlib.crc32(str(r.doc_id).encode()) % 5 for r in rows)

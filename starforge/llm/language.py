@@ -8,6 +8,7 @@ more, the text is rejected.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -32,7 +33,9 @@ def learn_languages(labelled: DataFrame, texts: int = 400, longest: int = 20_000
     """A dictionary of at most ``size`` bytes for each value of ``lang`` in ``labelled`` (text, lang).
 
     About ``texts`` different texts of at most ``longest`` bytes are drawn per language, by a hash of the
-    text, so what comes to the driver is bounded.  An equal share of each text goes into the dictionary.
+    text, so what comes to the driver is bounded.  A passage of each goes into the dictionary, all equally long
+    (``size`` over the number of texts, 64 bytes at least) and from a place chosen by the text's checksum,
+    so that common openings don't fill it.
     """
     fits = labelled.where(F.col("lang").isNotNull() & F.octet_length("text").between(1, longest))
     different = F.count_distinct(F.xxhash64("text")).alias("different")
@@ -44,7 +47,13 @@ def learn_languages(labelled: DataFrame, texts: int = 400, longest: int = 20_000
     by_lang = defaultdict(list)
     for r in drawn.select("lang", letters(F.col("text")).alias("text")).distinct().orderBy("lang", "text").collect():
         by_lang[r["lang"]].append(r["text"].encode())
-    return {lang: b"\n".join(t[:max(64, size // len(found))] for t in found)[:size] for lang, found in sorted(by_lang.items())}
+    return {lang: b"\n".join(passage(t, max(64, size // len(found))) for t in found)[:size] for lang, found in sorted(by_lang.items())}
+
+
+def passage(text: bytes, length: int) -> bytes:
+    """``length`` bytes of ``text`` from a place chosen by its checksum, or all of a shorter text."""
+    start = zlib.crc32(text) % max(1, len(text) - length + 1)
+    return text[start:start + length]
 
 
 class Compressors:

@@ -144,6 +144,13 @@ def test_languages_of_mostly_copies_are_learned(spark):
     assert set(language.learn_languages(rows)) == {"lang0", "lang1", "lang2", "lang3"}
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    opening, body = "opening " * 60, "concat_ws(' ', transform(sequence(1, 400), i -> translate(id * 1000 + i, '0123456789', 'abcdefghij')))"
+    rows = spark.range(400).selectExpr(f"concat('{opening}', {body}) AS text", "'x' AS lang")
+    learned = language.learn_languages(rows)["x"]
+    assert learned.count(b"opening") * len(b"opening ") < len(learned) / 2
+
+
 def test_folds_follow_the_checksum_of_the_id(spark):
     rows = spark.range(50).select(F.col("id").alias("doc_id")).withColumn("fold", queries.fold(5)).collect()
     assert all(r.fold == zlib.crc32(str(r.doc_id).encode()) % 5 for r in rows)

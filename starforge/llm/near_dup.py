@@ -195,7 +195,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, text_col: str = "text",
 
     Texts are linked when their bags of five-word shingles overlap by ``least`` or more; ``class_id`` is the
     smallest id that links lead to.  Texts of one to four words are one shingle.  Null, empty and wordless
-    texts are linked to nothing.  Ids must be unique; rows with a null id are left out.
+    texts are linked to nothing.  Rows repeated with their id come back as often; rows with a null id are left out.
     """
     spark = docs.sparkSession
 
@@ -238,5 +238,6 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, text_col: str = "text",
 
     found = copies.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
         F.col("id").alias("doc_id"), F.coalesce("component", "first").alias("class_id")).where("doc_id != class_id")
+    found = found.groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
     everyone = docs.select(F.col(id_col).cast("long").alias("doc_id")).where("doc_id IS NOT NULL")
     return everyone.join(found, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))

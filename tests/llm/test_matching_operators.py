@@ -73,6 +73,12 @@ def test_near_duplicate_classes_equal_brute_force(spark):
     assert near_dup.near_duplicates(df.where("doc_id < 0")).count() == 0
 
 
+def test_repeated_rows_come_back_once_each(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    df = spark.createDataFrame([(1, text), *[(5, text)] * 3, (6, "another text")], "doc_id long, text string")
+    assert sorted(map(tuple, near_dup.near_duplicates(df).collect())) == [(1, 1), (5, 1), (5, 1), (5, 1), (6, 6)]
+
+
 def test_links_between_groups_cross_tiles(spark, monkeypatch):
     monkeypatch.setattr(near_dup, "TILE", 3)
     same = np.arange(50, dtype="<u4").tobytes()
@@ -144,6 +150,21 @@ def test_archives_round_trip(spark):
     assert warc.read_archives(spark, folder).count() == 0
 
 
+def test_pipeline_drops_repeated_rows_and_leaks_without_ids(spark):
+    import corpus_pipeline
+
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    folder = scratch_path(spark, "tables")
+    spark.createDataFrame([(0, text("item"))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    rows = [(None, text("a")), (2, text("a")), (1, text("a")), (1, text("a")), (None, text("b")), (None, text("b")),
+            (3, text("c")), (3, f"{text('d')} {text('item')}"), (None, f"{text('e')} {text('item')}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_class(spark, docs, folder)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted((rows[k] for k in (2, 4, 6, 7, 8)), key=str)
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, kept, folder).collect()
+    assert {tuple(r) for r in clean} == {(1, text("a")), (None, text("b")), (3, text("c"))} and len(clean) == 3
+
+
 @pytest.mark.parametrize("table", ["odd", "sf0001"])
 def test_pipeline_stages_keep_the_columns(spark, table, request):
     import corpus_pipeline

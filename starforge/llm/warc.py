@@ -33,23 +33,27 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record_id(page_id: int) -> str:
+def record_id(page_id: int | str) -> str:
     return f"<urn:uuid:{uuid.uuid5(NAMESPACE, str(page_id))}>"
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
-    """One uncompressed record; a revisit keeps the HTTP head and leaves the payload out."""
+def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+    """One uncompressed record; a revisit keeps the HTTP head and leaves the payload out.
+
+    Without a page id the record's id comes from url and payload."""
+    own_id = record_id(f"{url} {digest(payload)}" if page_id is None else page_id)
     head = HTTP_HEAD % len(payload)
     block = head if refers_to is not None else head + payload
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": record_id(page_id),
+        "WARC-Record-ID": own_id,
         "WARC-Date": date,
-        "WARC-Target-URI": re.sub(r"[\r\n]+", " ", url or f"urn:page:{page_id}"),
+        "WARC-Target-URI": re.sub(r"[\r\n]+", " ", url or (own_id[1:-1] if page_id is None else f"urn:page:{page_id}")),
         "WARC-Payload-Digest": f"sha1:{digest(payload)}",
         "WARC-Block-Digest": f"sha1:{digest(block)}",
-        "X-Page-Id": str(page_id),
     }
+    if page_id is not None:
+        fields["X-Page-Id"] = str(page_id)
     if refers_to is not None:
         fields |= {"WARC-Profile": PROFILE, "WARC-Refers-To": record_id(refers_to), "X-Refers-To-Page-Id": str(refers_to)}
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": str(len(block))}
@@ -74,8 +78,8 @@ def write_archives(
 ) -> DataFrame:
     """Writes ``pages`` as ``*.warc.gz`` files into ``folder``, which must be new.
 
-    Page ids must be unique and not null.  A null html counts as empty, a null url is written as
-    ``urn:page:<id>``; ``date`` goes into every record.  An archive ends with the first record that
+    Page ids must be unique where they are not null; pages without one are always written whole.  A null
+    html counts as empty, a null url is written as ``urn:page:<id>``, or as the record's id; ``date`` goes into every record.  An archive ends with the first record that
     brings it to ``roll_bytes``.  Returns the manifest (file, records, bytes, first_id, last_id);
     it is written last, and files it does not name are leftovers of lost tasks.
     """
@@ -91,14 +95,16 @@ def write_archives(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, refers = TaskContext.get().partitionId(), 0, (None, None)
         out, ids = None, []
+        schema = pa.schema([("file", pa.string()), *((k, pa.int64()) for k in ("records", "bytes", "first_id", "last_id"))])
 
         def finished() -> pa.RecordBatch:
             nonlocal number
+            known = [i for i in ids if i is not None] or [None]
             row = {"file": f"pages-{part:06d}-{number:05d}.warc.gz", "records": len(ids), "bytes": out.tell(),
-                   "first_id": ids[0], "last_id": ids[-1]}
+                   "first_id": known[0], "last_id": known[-1]}
             out.commit(row["file"])
             number += 1
-            return pa.RecordBatch.from_pylist([row])
+            return pa.RecordBatch.from_pylist([row], schema)
 
         for b in batches:
             for page_id, refers_to, url, html in zip(*(c for c in b.columns)):
@@ -116,8 +122,11 @@ def write_archives(
         if out:
             yield finished()
 
+    # pages without an id would all go to one task
+    place = F.when(F.col("page_id").isNull(), F.xxhash64("url", "html"))
     files = (
-        rows.unionByName(linked).repartitionByRange("page_id").sortWithinPartitions("page_id", F.desc_nulls_last("refers_to"))
+        rows.unionByName(linked).repartitionByRange("page_id", place)
+        .sortWithinPartitions("page_id", place, F.desc_nulls_last("refers_to"))
         .mapInArrow(write, "file string, records long, bytes long, first_id long, last_id long")
     )
     files.write.parquet(f"{folder}/manifest")
@@ -158,8 +167,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 rows, size = [], 0
                 for h, block in records(folder, name):
                     http, _, payload = block.partition(b"\r\n\r\n")
-                    refers_to = h.get("X-Refers-To-Page-Id")
-                    rows.append((int(h["X-Page-Id"]), h["WARC-Target-URI"], h["WARC-Type"], refers_to and int(refers_to),
+                    page_id, refers_to = h.get("X-Page-Id"), h.get("X-Refers-To-Page-Id")
+                    rows.append((page_id and int(page_id), h["WARC-Target-URI"], h["WARC-Type"], refers_to and int(refers_to),
                                  payload if refers_to is None else None, int(http.rpartition(b": ")[2]),
                                  h["WARC-Payload-Digest"].removeprefix("sha1:")))
                     size += len(block)

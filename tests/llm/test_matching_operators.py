@@ -150,6 +150,14 @@ def test_archives_round_trip(spark):
     assert warc.read_archives(spark, folder).count() == 0
 
 
+def test_archives_keep_pages_without_ids(spark):
+    rows = [(None, "http://x/1", "same"), (None, None, None), (4, "http://x/4", "same"), (5, None, "same")]
+    folder = scratch_path(spark, "archives")
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
+    found = {(r.page_id, r.record_type, r.refers_to, r.payload and bytes(r.payload)) for r in warc.read_archives(spark, folder).collect()}
+    assert found == {(None, "response", None, b"same"), (None, "response", None, b""), (4, "response", None, b"same"), (5, "revisit", 4, None)}
+
+
 def test_pipeline_drops_repeated_rows_and_leaks_without_ids(spark):
     import corpus_pipeline
 

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import (decontaminate, language, licenses, near_dup, neighbours, packing, quality, token_counts,
+from starforge.llm import (decontaminate, language, licenses, main_text, near_dup, neighbours, packing, quality, token_counts,
                            token_files, warc)
 from starforge.session import read_table, scratch_path
 
@@ -97,3 +97,8 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
     return warc.read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(read_table(spark, data_dir, "pages"))

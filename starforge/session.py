@@ -48,6 +48,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` after writing it once as a scratch table.
+
+    For loops that join a result with itself: a checkpoint keeps the size that was estimated for its plan,
+    which such joins square every time; a table has the size of its files.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from the folder ``data_dir``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

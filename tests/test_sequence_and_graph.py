@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from starforge.operators.graph import connected_components
+from starforge.operators.graph import connected_components, merge_components
 from starforge.operators.incidents import duplicate_incident_groups
 from starforge.operators.sequence import sessionize, with_previous
 
@@ -117,3 +117,22 @@ def test_duplicate_incident_groups_brute_force(spark):
         groups.setdefault(find(r[0]), []).append(r[0])
     want = {i: (min(g), len(g)) for g in groups.values() if len(g) > 1 for i in g}
     assert got == want
+
+
+def test_components_of_random_graphs_and_added_edges(spark):
+    rnd = random.Random(11)
+    for nodes, links in ((200, 150), (200, 20)):
+        edges = [(rnd.randrange(nodes), rnd.randrange(nodes)) for _ in range(links)] + [(nodes + 50, k) for k in range(0, nodes, 9)]
+        want = {n: n for e in edges for n in e}
+        for _ in want:
+            for a, b in edges:
+                want[a] = want[b] = min(want[a], want[b])
+        some = edges[:links // 2]
+        first = spark.createDataFrame(some, "src long, dst long")
+        groups = connected_components(first.selectExpr("explode(array(src, dst)) AS node"), first)
+        whole = merge_components(groups, spark.createDataFrame(edges[links // 2:], "src long, dst long"))
+        found = whole.collect()
+        # a new node with nothing but a link to itself needs no row
+        assert len(found) == len({r.node for r in found})
+        assert {r.node: r.component for r in found} == {n: c for n, c in want.items() if n in {r.node for r in found}}
+        assert {n for e in edges if e[0] != e[1] for n in e} <= {r.node for r in found}

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.session import scratch_path
+from starforge.session import stored
 
 BLOCKS = frozenset("""address article aside blockquote body button caption center dd details dialog dir div dl dt
     fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav
@@ -172,9 +172,7 @@ def template_branches(pages: DataFrame, least: float = 0.7, prior_pages: int = 1
     the same node over all sites counts as much as ``prior_pages`` pages of its own.  Nodes found on
     fewer than ``least_pages`` pages of all sites are kept.
     """
-    spark, path = pages.sparkSession, scratch_path(pages.sparkSession, "style-tree")
-    style_nodes(pages).groupBy("site", "path", "kind", "value").agg(F.count("*").alias("times")).write.parquet(path)
-    counts = spark.read.parquet(path)
+    counts = stored(style_nodes(pages).groupBy("site", "path", "kind", "value").agg(F.count("*").alias("times")), "style-tree")
     everywhere = node_entropy(counts.groupBy("path", "kind", "value").agg(F.sum("times").alias("times")), "path")
     both = node_entropy(counts, "site", "path").join(everywhere.toDF("path", "all_pages", "prior"), "path")
     importance = (F.col("importance") * F.col("pages") + F.col("prior") * prior_pages) / (F.col("pages") + prior_pages)
@@ -204,9 +202,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     null: such pages form a site of their own.  Rows are handled one by one, so repeated ids stay repeated.
     """
     pages = pages.select("page_id", "url", "html", site_of(F.col("url")).alias("site"))
-    path = scratch_path(pages.sparkSession, "templates")
-    template_branches(pages).write.parquet(path)
-    templates = pages.sparkSession.read.parquet(path)
+    templates = stored(template_branches(pages), "templates")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:

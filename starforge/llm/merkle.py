@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.operators.keys import dense_ids
-from starforge.session import scratch_path
+from starforge.session import stored
 
 WIDTH_BITS = 4
 """A node joins up to 2**4 nodes of the level below."""
@@ -32,19 +32,13 @@ def row_digest(*columns: str) -> Column:
     return F.sha2(F.concat(*(F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts)), 256)
 
 
-def kept(df: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def ranked(rows: DataFrame) -> DataFrame:
     """``rows`` (_group, _key, _leaf and more) with ``_place``: the rank from 0 of a row's key in its group.
 
     Null keys come first.  Rows with equal keys follow each other by leaf; equal ones of those take any order.
     """
     rows = rows.withColumn("_word", F.coalesce(F.shiftright("_key", 6), F.lit(NAMELESS)))
-    words = kept(rows.groupBy("_group", "_word").agg(
+    words = stored(rows.groupBy("_group", "_word").agg(
         F.expr("bit_or(shiftleft(1L, cast(coalesce(_key, 0) & 63 AS int)))").alias("_bits"), F.count("*").alias("_n")), "bitmaps")
 
     levels = [words.select("_group", F.col("_word").alias("_block"), "_n")]
@@ -58,7 +52,7 @@ def ranked(rows: DataFrame) -> DataFrame:
         if starts is not None:
             level = level.join(starts.toDF("_group", "_above", "_start"), ["_group", "_above"]).withColumn("_before", F.col("_before") + F.col("_start"))
         starts = level.select("_group", "_block", "_before")
-    words = kept(words.join(starts.toDF("_group", "_word", "_start"), ["_group", "_word"]), "rank-directory")
+    words = stored(words.join(starts.toDF("_group", "_word", "_start"), ["_group", "_word"]), "rank-directory")
 
     helpers = ["_word", "_bits", "_n", "_start"]
     below = F.expr("bit_count(_bits & ~shiftleft(-1L, cast(coalesce(_key, 0) & 63 AS int)))")
@@ -84,7 +78,7 @@ def climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     while most > 1:
         slots = nodes.groupBy("_group", "_left", F.shiftright("_place", WIDTH_BITS).alias("_place")).agg(
             F.transform(F.sort_array(F.collect_list(F.struct("_place", "_node"))), lambda s: s["_node"]).alias("_slots"))
-        arrays.append(kept(slots, "tree-level"))
+        arrays.append(stored(slots, "tree-level"))
         most = -(-most >> WIDTH_BITS)
         nodes = arrays[-1].select(
             "_group", F.expr(f"(_left + {(1 << WIDTH_BITS) - 1}) >> {WIDTH_BITS}").alias("_left"), "_place",
@@ -122,12 +116,12 @@ def manifest(rows: DataFrame, group_col: str, key_col: str, leaf_col: str = "lea
     spark = rows.sparkSession
     rows = rows.withColumns({"_group": F.coalesce(F.concat(F.lit("="), F.col(group_col).cast("string")), F.lit("-")),
                              "_key": F.col(key_col).cast("long"), "_leaf": F.col(leaf_col)})
-    placed = kept(ranked(kept(rows, "leaves")).drop("_key"), "placed-leaves")
+    placed = stored(ranked(stored(rows, "leaves")).drop("_key"), "placed-leaves")
     sizes = placed.groupBy("_group").agg(F.count("*").alias("_left"))
     subroots, arrays = climb(placed.join(sizes, "_group").select("_group", "_left", "_place", F.col("_leaf").alias("_node")))
     subroots = dense_ids(subroots, "_group", "_place").select(
         F.lit("").alias("_group"), F.col("_group").alias("_source"), (F.col("_place") - 1).alias("_place"), F.col("_root").alias("_node"))
-    subroots = kept(subroots, "subroots").withColumn("_left", F.lit(subroots.count()).cast("long"))
+    subroots = stored(subroots, "subroots").withColumn("_left", F.lit(subroots.count()).cast("long"))
     root, upper = climb(subroots.drop("_source"))
     root = root.first()
     none = F.array().cast(STEPS)
@@ -138,7 +132,7 @@ def manifest(rows: DataFrame, group_col: str, key_col: str, leaf_col: str = "lea
             .join(over, "_place").select(F.col("_source").alias("_group"), "subroot", _with_step(F.col("_slot")).alias("_steps"))
     else:
         top = subroots.select(F.col("_source").alias("_group"), F.col("_node").alias("subroot"), none.alias("_steps"))
-    top = kept(top, "tree-top")
+    top = stored(top, "tree-top")
     if arrays:
         lowest = descend(arrays, top.select("_group", "_steps")).withColumnRenamed("_place", "_array")
         found = placed.withColumn("_array", F.shiftright("_place", WIDTH_BITS)).join(lowest, ["_group", "_array"]) \

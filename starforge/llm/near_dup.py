@@ -7,8 +7,8 @@ falls into each register is its value, so two bags agree in a register with a pr
 equal to their weighted Jaccard similarity.  Signatures are cut into bands; texts that share
 a band are candidates, and the overlap of their bags decides.
 
-Equal bags are grouped before anything else, so thousands of copies cost one comparison.  In a
-band's bucket each text is first compared with one leader only.  Buckets whose texts then still
+Equal bags are grouped before anything else, so thousands of copies cost one comparison.  A text is
+first compared with the leader of its largest bucket, then with leaders that still belong to another group.  Buckets whose texts then still
 belong to different groups are compared pair by pair between the groups, in tiles of bounded size.
 """
 
@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from starforge.llm.bytes_of import byte_groups
 from starforge.llm.shingles import mix, ngram_hashes, word_hashes
-from starforge.operators.graph import connected_components
-from starforge.session import scratch_path
+from starforge.operators.graph import connected_components, merge_components
+from starforge.session import stored
 
 SHINGLE = 5
 BANDS, ROWS = 40, 6
@@ -199,30 +199,33 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, text_col: str = "text",
     """
     spark = docs.sparkSession
 
-    def kept(df: DataFrame, name: str) -> DataFrame:
-        path = scratch_path(spark, name)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
+    def between(led: DataFrame) -> DataFrame:
+        return led.select(F.least("id", "leader").alias("src"), F.greatest("id", "leader").alias("dst")).distinct()
 
-    sketches = kept(sketch(docs, text_col, id_col), "sketches")
+    sketches = stored(sketch(docs, text_col, id_col), "sketches")
     # copies have equal sketches: any of them stands for the text
-    texts = kept(sketches.groupBy("bag_key").agg(F.min("id").alias("id"), F.first("bands").alias("bands"),
+    texts = stored(sketches.groupBy("bag_key").agg(F.min("id").alias("id"), F.first("bands").alias("bands"),
                                                  F.first("registers").alias("registers")), "texts")
-    copies = kept(sketches.select("id", "bag_key").join(texts.select("bag_key", F.col("id").alias("first")), "bag_key")
+    copies = stored(sketches.select("id", "bag_key").join(texts.select("bag_key", F.col("id").alias("first")), "bag_key")
                   .select("id", "first"), "copies")
 
     banded = texts.select("id", F.explode("bands").alias("bucket"))
     # ids crossed with a hash of the bucket put another text first in every bucket
     turned = F.col("id").bitwiseXOR(F.xxhash64("bucket"))
     leaders = banded.groupBy("bucket").agg(F.min(turned).alias("turned"), F.count("*").alias("size")).where("size > 1")
-    buckets = kept(banded.join(leaders, "bucket").select(
+    buckets = stored(banded.join(leaders, "bucket").select(
         "bucket", "size", "id", F.col("turned").bitwiseXOR(F.xxhash64("bucket")).alias("leader")), "buckets")
-    led = buckets.where("id != leader").select(F.least("id", "leader").alias("src"), F.greatest("id", "leader").alias("dst")).distinct()
+    led = buckets.where("id != leader")
     met = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col)).join(buckets.select("id").distinct(), "id", "left_semi")
-    bag = kept(whole_bags(met), "bags")
-    links = kept(verified(led, bag, least), "links")
-    nodes = links.select(F.explode(F.array("src", "dst")).alias("node"))
-    groups = connected_components(nodes, links)
+    bag = stored(whole_bags(met), "bags")
+    # the leader of its largest bucket connects most texts of a large group with a single link each
+    first = led.groupBy("id").agg(F.max(F.struct("size", "bucket", "leader")).alias("largest")).select("id", "largest.leader")
+    links = stored(verified(between(first), bag, least), "links")
+    groups = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
+    # other leaders matter only where they belong to another group
+    apart = led.join(groups.toDF("id", "mine"), "id", "left").join(groups.toDF("leader", "its"), "leader", "left") \
+        .where(F.coalesce("mine", "id") != F.coalesce("its", "leader"))
+    groups = stored(merge_components(groups, stored(verified(between(apart), bag, least), "links")), "groups")
 
     # in buckets of three and more, texts that met only the leader may belong together as well
     grouped = buckets.where("size > 2").join(groups.withColumnRenamed("node", "id"), "id", "left") \
@@ -231,10 +234,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, text_col: str = "text",
                                          F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members")).where("a != b")
     torn = torn.groupBy("members").agg(F.min("bucket").alias("bucket")).select("bucket")
     members = grouped.join(torn, "bucket", "left_semi").join(texts.select("id", "registers"), "id").join(bag, "id")
-    more = kept(links_between_groups(members, least), "more-links")
-    if not more.isEmpty():
-        links = links.select("src", "dst").unionByName(more)
-        groups = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
+    groups = merge_components(groups, stored(links_between_groups(members, least), "links"))
 
     found = copies.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
         F.col("id").alias("doc_id"), F.coalesce("component", "first").alias("class_id")).where("doc_id != class_id")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.session import scratch_path
+from starforge.session import stored
 
 LETTERS = bytes(c if 97 <= c <= 122 or c >= 0xC0 else 32 for c in bytes(range(256)).lower())
 """Latin-1 letters with A-Z in lower case; all else is a space."""
@@ -95,9 +95,7 @@ def near_words(words: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(longer), *some.take(pa.array(of, pa.int64())).columns],
                                                  ["key", "longer", "word", "n"])
 
-    path = scratch_path(words.sparkSession, "spelling-keys")
-    words.select("word", "n").mapInArrow(rows, "key long, longer boolean, word string, n long").write.parquet(path)
-    keys = words.sparkSession.read.parquet(path)
+    keys = stored(words.select("word", "n").mapInArrow(rows, "key long, longer boolean, word string, n long"), "spelling-keys")
     first = keys.where(~F.col("longer")).select("key", F.col("word").alias("a"), F.col("n").alias("a_n"))
     other = keys.select("key", "longer", F.col("word").alias("b"), F.col("n").alias("b_n"))
     pairs = first.join(other, "key").where((F.col("longer") | (F.col("a") < F.col("b"))) & (F.levenshtein("a", "b", 1) == 1)) \
@@ -109,13 +107,10 @@ def near_words(words: DataFrame) -> DataFrame:
 
 def follow(forms: DataFrame) -> DataFrame:
     """``word, root``: the last word that ``forms`` (word, form; free of cycles) lead to.  Every round doubles the steps taken."""
-    spark = forms.sparkSession
     while True:
-        path = scratch_path(spark, "spelling-roots")
         ahead = forms.select(F.col("word").alias("form"), F.col("form").alias("next"))
-        forms.join(ahead, "form", "left").select("word", F.coalesce("next", "form").alias("form"), F.col("next").isNotNull().alias("moved")) \
-            .write.parquet(path)
-        moved = spark.read.parquet(path)
+        moved = stored(forms.join(ahead, "form", "left").select(
+            "word", F.coalesce("next", "form").alias("form"), F.col("next").isNotNull().alias("moved")), "spelling-roots")
         forms = moved.select("word", "form")
         if moved.where("moved").isEmpty():
             return forms.withColumnRenamed("form", "root")
@@ -128,18 +123,11 @@ def group_variants(words: DataFrame, least: int = 3, lead: float = 2.0) -> DataF
     first in code-point order), if that is at least ``lead`` times as frequent; else null.  ``root`` is where
     forms lead in the end, ``n_near`` the number of words one edit away.  ``lead`` must exceed 1.
     """
-    spark = words.sparkSession
-
-    def kept(df: DataFrame, name: str) -> DataFrame:
-        path = scratch_path(spark, name)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
-    words = kept(words.where(F.col("n") >= least).select("word", "n"), "spelling-words")
+    words = stored(words.where(F.col("n") >= least).select("word", "n"), "spelling-words")
     best = F.min(F.struct((-F.col("near_n")).alias("less"), "near"))
     near = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     leads = -F.col("best.less") >= F.col("n") * lead
-    found = kept(words.join(near, "word", "left").select(
+    found = stored(words.join(near, "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(leads, F.col("best.near")).alias("form"),
         F.when(leads, -F.col("best.less")).alias("form_n")), "spelling-forms")
     roots = follow(found.where("form IS NOT NULL").select("word", "form"))

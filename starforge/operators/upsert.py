@@ -19,7 +19,7 @@ from starforge.functions import borough_code, category_of
 from starforge.operators.clean import dedup_by_key
 from starforge.operators.keys import dense_ids
 from starforge.operators.reports import Warehouse
-from starforge.operators.star import round_coordinates
+from starforge.operators.star import round_coordinates, with_calendar
 from starforge.session import materialize
 
 UPDATED_COLUMNS = ("created_date", "closed_date", "complaint_type_id", "borough_id", "descriptor",
@@ -49,6 +49,15 @@ def extend_dimension(dim: DataFrame, kept: DataFrame, name_col: str, kept_col: s
     return dim.unionByName(members), members
 
 
+def extend_dates(dim: DataFrame, kept: DataFrame) -> DataFrame:
+    """``dim`` with the creation dates of ``kept`` that it lacks, numbered after its largest id by first ``src_order``."""
+    days = kept.select(F.to_date("created_date").alias("full_date"), "src_order").where("full_date IS NOT NULL")
+    fresh = days.join(dim.select("full_date"), "full_date", "left_anti").groupBy("full_date").agg(F.min("src_order").alias("_first"))
+    numbered = dense_ids(fresh, ["_first", "full_date"], "_rank")
+    members = with_calendar(numbered.select((F.col("_rank") + _max_id(dim, "date_id")).cast("int").alias("date_id"), "full_date"))
+    return dim.unionByName(members.select(*dim.columns))
+
+
 def resolve(kept: DataFrame, dim: DataFrame, name_col: str, kept_col: str, id_col: str) -> DataFrame:
     """Add ``id_col`` looked up by exact name (the lowest id when a name repeats)."""
     ids = dim.groupBy(F.col(name_col).alias(kept_col)).agg(F.min(id_col).alias(id_col))
@@ -60,6 +69,7 @@ class UpsertResult:
     fact: DataFrame
     dim_complaint_type: DataFrame
     dim_borough: DataFrame
+    dim_date: DataFrame
     new_complaint_types: DataFrame
     new_boroughs: DataFrame
 
@@ -93,7 +103,7 @@ def upsert_requests(wh: Warehouse, kept: DataFrame) -> UpsertResult:
     top = _max_id(fact, "request_id")
     fresh = dense_ids(updates.join(keys, "unique_key", "left_anti"), "src_order", "_rank")
     appended = fresh.withColumn("request_id", F.col("_rank") + F.lit(top)).select(*fact.columns)
-    return UpsertResult(merged.unionByName(appended), dim_ct, dim_b, new_ct, new_b)
+    return UpsertResult(merged.unionByName(appended), dim_ct, dim_b, extend_dates(wh.dim_date, kept), new_ct, new_b)
 
 
 COMPARED = ("created_date", "closed_date", "complaint_type", "borough", "descriptor", "location_type", "incident_zip",

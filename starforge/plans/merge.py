@@ -37,13 +37,13 @@ def apply_updates(spark: SparkSession, root: str, updates: DataFrame, **options)
 
 
 def upsert_extract(spark: SparkSession, root: str, staging: DataFrame, **options) -> tuple[str, Warehouse]:
-    """Publish a new version with a staging extract merged in: new dimension members,
-    fact rows updated by key or appended; the extract's rejects are kept with it.
+    """Publish a new version with a staging extract merged in: new dimension members
+    (types, boroughs and days), fact rows updated by key or appended; the extract's rejects are kept with it.
     ``options`` go to ``write_version``."""
     wh = _current(spark, root)
     classified = materialize(classify_staging(staging))
     result = upsert_requests(wh, kept_rows(classified))
-    merged = Warehouse(result.fact, result.dim_complaint_type, result.dim_borough, wh.dim_date)
+    merged = Warehouse(result.fact, result.dim_complaint_type, result.dim_borough, result.dim_date)
     version, written, _ = write_version(spark, root, merged, {"rejects": rejected_rows(classified)}, **options)
     return version, written
 

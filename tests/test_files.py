@@ -3,6 +3,7 @@ files and small tables."""
 
 import csv
 import datetime as dt
+import io
 import os
 import tempfile
 import uuid
@@ -16,7 +17,7 @@ from starforge.operators.reports import slice_by_time
 from starforge.plans import export, layout
 from starforge.session import read_table, scratch_path
 from starforge.sources import jdbc
-from starforge.sources.csv_files import ingest_csv, read_lines
+from starforge.sources.csv_files import filled_values, import_staging, ingest_csv, read_lines
 
 
 def _write(folder, name, text):
@@ -149,3 +150,30 @@ def test_published_views_follow_a_refresh_in_other_sessions(spark, sf0001, sf001
         publish.publish_report_views(spark, folder)
         counts.append(spark.newSession().sql("SELECT sum(total) FROM vw_status_distribution").first()[0])
     assert counts == [read_table(spark, folder, "wh_service_requests").count() for folder in (sf0001, sf001)]
+
+
+def test_staging_import_keeps_every_column_of_every_encoding(spark, tmp_path):
+    """Made-up exports whose names clash with each other and with the table's own columns."""
+    records = {
+        "a": ("utf-8", [["File Name", "", "Borough", "borough ", "_source", "borough_2"], ["x", "y", "é", "z", "s", "t"], ["1", "2"], ["", "", " b\n\nc ", 'q"q', "", ""]]),
+        "b": ("utf-16-le", [["Unique Key", "Größe"], ["7", "日本, 語"], ["8", ""]]),
+        "c": ("cp1252", [["column_2", "Line No"], ["€", "9"]]),
+    }
+    encodings, expected = {}, set()
+    names = {"a": ["file_name", "column_2", "borough", "borough_3", "_source_2", "borough_2"], "b": ["unique_key", "größe"], "c": ["column_2", "line_no"]}
+    for name, (encoding, rows) in records.items():
+        out = io.StringIO()
+        csv.writer(out, lineterminator="\r\n" if name == "c" else "\n").writerows(rows)
+        (tmp_path / name).write_bytes((("\ufeff" if name != "c" else "") + out.getvalue()).encode(encoding))
+        encodings[str(tmp_path / name)] = encoding.replace("-le", "LE")
+        line = 1 + 1
+        for row in rows[1:]:
+            if len(row) == len(rows[0]):
+                expected |= {(name, line, c, v) for c, v in zip(names[name], row) if v}
+            line += 1 + sum(v.count("\n") for v in row)
+    table = str(tmp_path / "table")
+    first = dict(list(encodings.items())[:1])
+    import_staging(spark, first, table, str(tmp_path / "bad"))
+    staging = import_staging(spark, {p: e for p, e in encodings.items() if p not in first}, table)
+    assert {tuple(r) for r in filled_values(staging).collect()} == expected
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "bad")).collect()] == [("a", 3, "1,2")]

@@ -153,3 +153,19 @@ def test_merges_publish_new_versions_and_are_idempotent(spark, sf0001):
     assert n1 == feed.select("update_id").distinct().count()
     assert merge.append_clean_feed(spark, feed, table) == 0
     assert spark.read.parquet(table).count() == n1
+
+
+def test_reports_after_an_upsert_equal_a_full_rebuild(spark, sf0001):
+    from starforge.operators import reports
+    from starforge.plans import merge
+
+    staging = read_table(spark, sf0001, "request_staging")
+    whole = refresh_star(spark, staging, scratch_path(spark, "wh-whole"), publish=False, write_extract=False).warehouse
+    root = scratch_path(spark, "wh-grown")
+    earlier = staging.where(F.col("src_order") < staging.agg(F.max("src_order")).first()[0] // 2)
+    refresh_star(spark, earlier, root, publish=False, write_extract=False)
+    _, grown = merge.upsert_extract(spark, root, staging, publish=False, write_extract=False)
+    dates = grown.dim_date.agg(F.count("*"), F.count_distinct("date_id"), F.count_distinct("full_date")).first()
+    assert len(set(dates)) == 1
+    for report in (reports.monthly_trend, reports.weekend_weekday_mix, reports.borough_stats):
+        assert report(grown).collect() == report(whole).collect()

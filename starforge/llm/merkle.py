@@ -117,7 +117,8 @@ def manifest(rows: DataFrame, group_col: str, key_col: str, leaf_col: str = "lea
     rows = rows.withColumns({"_group": F.coalesce(F.concat(F.lit("="), F.col(group_col).cast("string")), F.lit("-")),
                              "_key": F.col(key_col).cast("long"), "_leaf": F.col(leaf_col)})
     placed = stored(ranked(stored(rows, "leaves")).drop("_key"), "placed-leaves")
-    sizes = placed.groupBy("_group").agg(F.count("*").alias("_left"))
+    # stored, so that its size is known and a small one is sent to the rows instead of dealing them by group
+    sizes = stored(placed.groupBy("_group").agg(F.count("*").alias("_left")), "group-sizes")
     subroots, arrays = climb(placed.join(sizes, "_group").select("_group", "_left", "_place", F.col("_leaf").alias("_node")))
     subroots = dense_ids(subroots, "_group", "_place").select(
         F.lit("").alias("_group"), F.col("_group").alias("_source"), (F.col("_place") - 1).alias("_place"), F.col("_root").alias("_node"))

@@ -8,7 +8,6 @@ more, the text is rejected.
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -29,31 +28,32 @@ def letters(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), r"\P{L}+", " ")
 
 
-def learn_languages(labelled: DataFrame, texts: int = 400, longest: int = 20_000, size: int = 64_000) -> dict[str, bytes]:
+def passage(text: Column, length: Column) -> Column:
+    """``length`` characters of ``text`` from a place chosen by its checksum, or all of a shorter text."""
+    return F.substring(text, (F.crc32(text) % F.greatest(F.length(text) - length + 1, F.lit(1))).cast("int") + 1, length)
+
+
+def learn_languages(labelled: DataFrame, texts: int = 400, size: int = 64_000) -> dict[str, bytes]:
     """A dictionary of at most ``size`` bytes for each value of ``lang`` in ``labelled`` (text, lang).
 
-    About ``texts`` different texts of at most ``longest`` bytes are drawn per language, by a hash of the
-    text, so what comes to the driver is bounded.  A passage of each goes into the dictionary, all equally long
-    (``size`` over the number of texts, 64 bytes at least) and from a place chosen by the text's checksum,
-    so that common openings don't fill it.
+    About ``texts`` different texts are drawn per language, by a hash of the text.  Only a passage of each comes
+    to the driver and into the dictionary, however long the text: all equally long (``size`` over the number of texts, 64 bytes
+    at least) and from a place chosen by the text's checksum, so that common openings don't fill it.
     """
-    fits = labelled.where(F.col("lang").isNotNull() & F.octet_length("text").between(1, longest))
+    written = labelled.where(F.col("lang").isNotNull() & (F.octet_length("text") > 0))
     different = F.count_distinct(F.xxhash64("text")).alias("different")
-    counts = {r["lang"]: r["different"] for r in fits.groupBy("lang").agg(different).collect()}
+    counts = {r["lang"]: r["different"] for r in written.groupBy("lang").agg(different).collect()}
     if not counts:
         return {}
-    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, texts / n))))
-    drawn = fits.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    length = {lang: max(64, size // min(texts, n)) for lang, n in counts.items()}
+    by_name = lambda values: F.create_map(*(F.lit(x) for pair in values.items() for x in pair))[F.col("lang")]
+    share = by_name({lang: min(1.0, texts / n) for lang, n in counts.items()})
+    drawn = written.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000) \
+        .select("lang", letters(F.col("text")).alias("text")).select("lang", passage(F.col("text"), by_name(length)).alias("text"))
     by_lang = defaultdict(list)
-    for r in drawn.select("lang", letters(F.col("text")).alias("text")).distinct().orderBy("lang", "text").collect():
-        by_lang[r["lang"]].append(r["text"].encode())
-    return {lang: b"\n".join(passage(t, max(64, size // len(found))) for t in found)[:size] for lang, found in sorted(by_lang.items())}
-
-
-def passage(text: bytes, length: int) -> bytes:
-    """``length`` bytes of ``text`` from a place chosen by its checksum, or all of a shorter text."""
-    start = zlib.crc32(text) % max(1, len(text) - length + 1)
-    return text[start:start + length]
+    for r in drawn.distinct().orderBy("lang", "text").collect():
+        by_lang[r["lang"]].append(r["text"].encode()[:length[r["lang"]]])
+    return {lang: b"\n".join(found)[:size] for lang, found in sorted(by_lang.items())}
 
 
 class Compressors:

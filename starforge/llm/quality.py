@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.bytes_of import byte_groups
+from starforge.llm.language import passage
 
 WIDTH, STRIDE, STEPS = 12, 6, 32
 """Bytes that a filter sees, bytes between its places, places in half a chunk."""
@@ -127,10 +128,11 @@ class ByteNetwork:
 def learn_quality(docs: DataFrame, labelled: DataFrame, sample: int = 2000, longest: int = 8000) -> ByteNetwork:
     """A network fitted on about ``sample`` rows of ``labelled`` (doc_id, label 0 or 1).
 
-    The rows are drawn by a hash of doc_id; texts of more than ``longest`` bytes are left out, so
-    what comes to the driver is bounded.  Without any labelled text the network is untrained.
+    The rows are drawn by a hash of doc_id.  Of texts of more than ``longest`` characters it sees a passage of that
+    length, from a place chosen by the text's checksum, so what comes to the driver is bounded.  Without any
+    labelled text the network is untrained.
     """
-    fits = docs.where(F.octet_length("text").between(1, longest)).select("doc_id", "text")
+    fits = docs.where(F.octet_length("text") > 0).select("doc_id", passage(F.col("text"), F.lit(longest)).alias("text"))
     labelled = labelled.where("label IN (0, 1)").select("doc_id", "label")
     share = min(1.0, sample / max(1, labelled.count()))
     drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)

@@ -33,15 +33,15 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record_id(page_id: int | str) -> str:
-    return f"<urn:uuid:{uuid.uuid5(NAMESPACE, str(page_id))}>"
+def record_id(name: str) -> str:
+    return f"<urn:uuid:{uuid.uuid5(NAMESPACE, name)}>"
 
 
 def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One uncompressed record; a revisit keeps the HTTP head and leaves the payload out.
 
-    Without a page id the record's id comes from url and payload."""
-    own_id = record_id(f"{url} {digest(payload)}" if page_id is None else page_id)
+    A record's id comes from its page id, or else its url, and its payload."""
+    own_id = record_id(f"{url if page_id is None else page_id} {digest(payload)}")
     head = HTTP_HEAD % len(payload)
     block = head if refers_to is not None else head + payload
     fields = {
@@ -55,7 +55,7 @@ def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
     if page_id is not None:
         fields["X-Page-Id"] = str(page_id)
     if refers_to is not None:
-        fields |= {"WARC-Profile": PROFILE, "WARC-Refers-To": record_id(refers_to), "X-Refers-To-Page-Id": str(refers_to)}
+        fields |= {"WARC-Profile": PROFILE, "WARC-Refers-To": record_id(f"{refers_to} {digest(payload)}"), "X-Refers-To-Page-Id": str(refers_to)}
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": str(len(block))}
     return b"WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()).encode() + b"\r\n" + block + b"\r\n\r\n"
 
@@ -69,7 +69,7 @@ def repeated_payloads(pages: DataFrame, id_col: str, html_col: str) -> DataFrame
     """``page_id, refers_to`` of the pages whose payload a page with a smaller id has too."""
     narrow = pages.select(F.col(id_col).cast("long").alias("page_id"), F.sha2(F.coalesce(html_col, F.lit("")), 256).alias("payload"))
     first = narrow.groupBy("payload").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return narrow.join(first.drop("n"), "payload").where("page_id > refers_to").select("page_id", "refers_to")
+    return narrow.join(first.drop("n"), "payload").where("page_id > refers_to").select("page_id", "refers_to", "payload").distinct()
 
 
 def write_archives(
@@ -78,7 +78,8 @@ def write_archives(
 ) -> DataFrame:
     """Writes ``pages`` as ``*.warc.gz`` files into ``folder``, which must be new.
 
-    Page ids must be unique where they are not null; pages without one are always written whole.  A null
+    Of equal payloads only that with the smallest page id is written; rows that repeat an id keep payloads of their
+    own, and pages without an id are always written whole.  A null
     html counts as empty, a null url is written as ``urn:page:<id>``, or as the record's id; ``date`` goes into every record.  An archive ends with the first record that
     brings it to ``roll_bytes``.  Returns the manifest (file, records, bytes, first_id, last_id);
     it is written last, and files it does not name are leftovers of lost tasks.
@@ -89,11 +90,12 @@ def write_archives(
     # a page's link to its first copy travels as a row of its own: both land in one range
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.lit(None).cast("long").alias("refers_to"),
                         F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"))
-    linked = spark.read.parquet(links).select("page_id", "refers_to", F.lit(None).cast("string").alias("url"),
+    # such a row has the digest of the payload in the place of the address
+    linked = spark.read.parquet(links).select("page_id", "refers_to", F.col("payload").alias("url"),
                                               F.lit(None).cast("string").alias("html"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number, refers = TaskContext.get().partitionId(), 0, (None, None)
+        part, number, linked_id, first_copies = TaskContext.get().partitionId(), 0, None, {}
         out, ids = None, []
         schema = pa.schema([("file", pa.string()), *((k, pa.int64()) for k in ("records", "bytes", "first_id", "last_id"))])
 
@@ -109,11 +111,13 @@ def write_archives(
         for b in batches:
             for page_id, refers_to, url, html in zip(*(c for c in b.columns)):
                 page_id, html = page_id.as_py(), html.as_py()
+                if page_id != linked_id:
+                    linked_id, first_copies = page_id, {}
                 if html is None:
-                    refers = (page_id, refers_to.as_py())
+                    first_copies[url.as_py()] = refers_to.as_py()
                     continue
                 out = out or PendingFile(folder)
-                first = refers[1] if refers[0] == page_id else None
+                first = first_copies.get(hashlib.sha256(html.encode()).hexdigest()) if first_copies else None
                 out.write(gzip_member(warc_record(page_id, url.as_py(), html.encode(), first, date), level))
                 ids.append(page_id)
                 if out.tell() >= roll_bytes:

@@ -150,6 +150,15 @@ def test_archives_round_trip(spark):
     assert warc.read_archives(spark, folder).count() == 0
 
 
+def test_archives_keep_every_payload_of_a_repeated_id(spark):
+    rows = [(4, "http://x/4", "same"), (5, "http://x/5", "same"), (5, "http://x/5", "other"), (5, "http://x/5", "same"), (6, None, "other"), (5, None, "")]
+    folder = scratch_path(spark, "archives")
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
+    found = sorted((r.page_id, r.record_type, r.refers_to or 0, bytes(r.payload or b"")) for r in warc.read_archives(spark, folder).collect())
+    assert found == [(4, "response", 0, b"same"), (5, "response", 0, b""), (5, "response", 0, b"other"), (5, "revisit", 4, b""),
+                     (5, "revisit", 4, b""), (6, "revisit", 5, b"")]
+
+
 def test_archives_keep_pages_without_ids(spark):
     rows = [(None, "http://x/1", "same"), (None, None, None), (4, "http://x/4", "same"), (5, None, "same")]
     folder = scratch_path(spark, "archives")

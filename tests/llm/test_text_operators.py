@@ -154,3 +154,15 @@ def test_languages_are_learned_from_whole_texts(spark):
 def test_folds_follow_the_checksum_of_the_id(spark):
     rows = spark.range(50).select(F.col("id").alias("doc_id")).withColumn("fold", queries.fold(5)).collect()
     assert all(r.fold == zlib.crc32(str(r.doc_id).encode()) % 5 for r in rows)
+
+
+def test_languages_and_quality_learn_from_long_texts_only(spark):
+    """Made-up texts of two alphabets, each longer than the passages that are learned from."""
+    rows = [(i, ("uno dos tres cuatro " if i % 2 else "raz dwa trzy cztery ") * 5000 + str(i), "es" if i % 2 else "pl", i % 2) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, label int")
+    known = language.learn_languages(docs)
+    assert set(known) == {"es", "pl"} and all(0 < len(sample) <= 64_000 for sample in known.values())
+    found = docs.select("lang", language.language_of(docs["text"], known)["lang_pred"]).collect()
+    assert all(r[0] == r[1] for r in found)
+    scores = quality.score_quality(docs, quality.learn_quality(docs, docs.select("doc_id", "label"))).orderBy("doc_id").collect()
+    assert min(r.score for r in scores if r.doc_id % 2) > max(r.score for r in scores if r.doc_id % 2 == 0)

@@ -1,6 +1,6 @@
 """Finds passages of benchmark items in training texts, edited and paraphrased ones included.
 
-Runs of four words shared by a text and an item are seeds.  Around every seed, however common, the
+Runs of three words shared by a text and an item are seeds.  Around every seed, however common, the
 words of text and item are aligned (Smith-Waterman), which tolerates changed, missing and added
 words; the alignment's score alone decides.  Only windows with too few words of the item to reach
 the score are spared the alignment.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starforge.llm.bytes_of import byte_groups
 from starforge.llm.shingles import ngram_hashes, word_hashes
 
-SEED = 4
+SEED = 3
 WORD = np.dtype("<u4")
 NO_WORD = np.iinfo(WORD).max
 
@@ -132,7 +132,7 @@ def find_leaks(
     ``least`` and an alignment worth ``min_words`` common words.  ``last_word`` is the place in the text where the
     passage ends, words from 0.
 
-    Null and empty texts match nothing; items of fewer than four words are too short to tell and are not searched;
+    Null and empty texts match nothing; items of fewer than three words are too short to tell and are not searched;
     of items with equal text the smallest id is reported.  The benchmark goes to the tasks in blocks of about
     ``block_bytes``, with one pass over ``docs`` for each.
     """

@@ -126,6 +126,14 @@ def test_edited_copies_with_one_common_run_are_found_in_many_texts(spark):
     assert sorted((r.doc_id, r.item_id, r.last_word) for r in found) == [(i, 7, 89) for i in range(30)]
 
 
+def test_copies_with_every_fourth_word_changed_are_found(spark):
+    item = [f"w{i}" for i in range(40)]
+    edited = [w if i % 4 else "changed" for i, w in enumerate(item)]
+    df = spark.createDataFrame([(1, " ".join(["a"] * 60 + edited)), (2, "w1 w2 w3 alone")], "doc_id long, text string")
+    found = decontaminate.find_leaks(df, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(1, 7)]
+
+
 def test_archives_round_trip(spark):
     rnd = random.Random(3)
     html = [None, "", "<p>é\r\n\r\n</p>", "same", "same", "same"] + ["".join(rnd.choices("abc \n", k=5000)) for _ in range(40)]

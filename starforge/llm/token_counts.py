@@ -14,12 +14,13 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from functools import cache
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.llm.word_ids import entry_size, remembered
+
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
 
@@ -49,7 +50,7 @@ def word_pattern() -> re.Pattern:
 class TokenCounter:
     """Counts the tokens of a byte-level BPE tokenizer file (``tokenizers`` JSON)."""
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, most_held: int = 1 << 27):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         split = spec.get("pre_tokenizer") or {}
@@ -62,7 +63,7 @@ class TokenCounter:
         self._special = re.compile("|".join(sorted(special, key=len, reverse=True))) if special else None
         self._symbols, self._pattern = byte_symbols(), word_pattern()
         self._known: dict[str, int] = {}
-        self._max_words = max_words
+        self._held, self._most_held = 0, most_held
 
     def merged(self, word: str) -> int:
         """Tokens of one word: its bytes less the merges."""
@@ -90,14 +91,14 @@ class TokenCounter:
 
     def _learned(self, chunk: str) -> int:
         n = self._known[chunk] = sum(map(self.merged, self._pattern.findall(chunk)))
+        self._held += entry_size(chunk, n)
         return n
 
     def count(self, text: str) -> int:
         """Tokens of ``text``; strings of special tokens in it count as one each."""
         parts = self._special.split(text) if self._special else [text]
-        if len(self._known) > self._max_words:
-            # the frequent words came first
-            self._known = dict(islice(self._known.items(), self._max_words // 2))
+        if self._held > self._most_held:
+            self._known, self._held = remembered(self._known, self._most_held // 2)
         n = len(parts) - 1
         for part in parts:
             # a word and the white space before it: tokens never reach into the next one

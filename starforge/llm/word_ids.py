@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable
-from itertools import islice
+from sys import getsizeof
 
 import numpy as np
 
@@ -23,16 +23,35 @@ MARK = "^"
 """Stands between words sent to the library together; words that hold it go alone."""
 
 
+def remembered(known: dict, most: int) -> tuple[dict, int]:
+    """The earliest entries of ``known`` that take up to ``most`` bytes, and their bytes.  Frequent words come first in
+    a corpus; long ones, such as lines of scripts without spaces, hardly repeat and are forgotten."""
+    kept, held = {}, 0
+    for word, value in known.items():
+        size = entry_size(word, value)
+        if size <= 1000:
+            held += size
+            if held > most:
+                break
+            kept[word] = value
+    return kept, held
+
+
+def entry_size(word: str, value: object) -> int:
+    """Bytes that a remembered word takes, its place in the dictionary included."""
+    return getsizeof(word) + getsizeof(value) + 100
+
+
 class WordIds:
     """Encodes texts to little-endian unsigned 32-bit ids (``bytes``, four per token)."""
 
-    def __init__(self, path: str, max_words: int = 1_200_000):
+    def __init__(self, path: str, most_held: int = 1 << 27):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._encode = Tokenizer.from_file(path).encode_batch_fast
         self._known: dict[str, bytes] = {}
-        self._max_words = max_words
+        self._held, self._most_held = 0, most_held
         mark = self._ids([f" {MARK}"])[0]
         self._mark = int(np.frombuffer(mark, ID)[0]) if len(mark) == ID.itemsize else None
 
@@ -64,14 +83,15 @@ class WordIds:
                 cut[i] = (t[0] + t[1:].replace("\n", " \n")).split(" ")
         for i, ids in zip(whole, self._ids([texts[i] for i in whole])):
             out[i] = ids
-        if len(self._known) > self._max_words:
-            # the frequent words came first
-            self._known = dict(islice(self._known.items(), self._max_words // 2))
+        if self._held > self._most_held:
+            self._known, self._held = remembered(self._known, self._most_held // 2)
         # the first word of a text has no space before it: it is encoded by itself
         firsts = self._ids([w[0] for w in cut.values()])
         parts = {i: [first, *map(self._known.get, words[1:])] for (i, words), first in zip(cut.items(), firsts)}
         unknown = {i: [k for k, ids in enumerate(p) if ids is None] for i, p in parts.items()}
-        self._learn(list({cut[i][k] for i, places in unknown.items() for k in places}))
+        new = list({cut[i][k] for i, places in unknown.items() for k in places})
+        self._learn(new)
+        self._held += sum(entry_size(w, self._known[w]) for w in new)
         for i, part in parts.items():
             for k in unknown[i]:
                 part[k] = self._known[cut[i][k]]

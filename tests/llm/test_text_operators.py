@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starforge.llm import language, licenses, packing, quality, queries, token_counts, token_files
+from starforge.llm import language, licenses, packing, quality, queries, token_counts, token_files, word_ids
 from starforge.session import scratch_path
 
 ODD = [None, "", " ", "\n", "a", "a \n b  c", "tab\there", "x<|endoftext|>y z", "^ a^b ^^ c", "It's 12 o'clock, isn't it? ½",
@@ -166,3 +166,16 @@ def test_languages_and_quality_learn_from_long_texts_only(spark):
     assert all(r[0] == r[1] for r in found)
     scores = quality.score_quality(docs, quality.learn_quality(docs, docs.select("doc_id", "label"))).orderBy("doc_id").collect()
     assert min(r.score for r in scores if r.doc_id % 2) > max(r.score for r in scores if r.doc_id % 2 == 0)
+
+
+def test_encoders_remember_a_bounded_number_of_bytes():
+    """Made-up lines of a script without spaces, each a single long word."""
+    rng, path = random.Random(4), queries.tokenizer("byte_bpe_50k.json")
+    lines = ["".join(rng.choices("日本語東京大学", k=400)) for _ in range(300)] + ["and the rest"] * 3
+    ids, counts = word_ids.WordIds(path, most_held=50_000), token_counts.TokenCounter(path, most_held=50_000)
+    plain = Tokenizer.from_file(path)
+    for line in lines:
+        text = f"{line} {line[::-1]}"
+        expected = plain.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids.encode([text])[0], word_ids.ID).tolist() == expected and counts.count(text) == len(expected)
+        assert sum(map(len, ids._known)) < 50_000 and sum(map(len, counts._known)) < 50_000

@@ -92,14 +92,16 @@ def dedup_by_key(df: DataFrame, key: str = "unique_key", order: str = "src_order
     return df.join(first_per_key(df, key, order), order, "left_semi")
 
 
-def classify_staging(staging: DataFrame, passthrough: Iterable[str] = PASSTHROUGH_COLUMNS) -> DataFrame:
+def classify_staging(staging: DataFrame, passthrough: Iterable[str] = PASSTHROUGH_COLUMNS,
+                     one_per_key: bool = True) -> DataFrame:
     """Clean every staging row and tag it with ``reason``, the first rule it breaks.
 
     Rules, in order: missing_required (unique_key, created_date or complaint_type
     missing), duplicate_key (a lower src_order of the same key passed the first
     rule), bad_created_date (created_date does not parse), out_of_range (a
     coordinate outside its range), too_long (a text over its length limit).
-    ``reason`` is NULL for kept rows.  The result has the columns of
+    ``reason`` is NULL for kept rows.  Without ``one_per_key`` repeated keys break no
+    rule and every delivery stays.  The result has the columns of
     ``CLEAN_COLUMNS``, the raw ``passthrough`` columns and ``reason``.
     """
     passthrough = [c for c in passthrough if c in staging.columns]
@@ -111,8 +113,11 @@ def classify_staging(staging: DataFrame, passthrough: Iterable[str] = PASSTHROUG
     for c in config.REQUIRED_COLUMNS:
         missing = missing | F.col(c).isNull()
     raw = raw.withColumn("_missing", missing)
-    firsts = first_per_key(raw.where(~F.col("_missing"))).withColumn("_first", F.lit(True))
-    tagged = raw.join(firsts, "src_order", "left")
+    if one_per_key:
+        firsts = first_per_key(raw.where(~F.col("_missing"))).withColumn("_first", F.lit(True))
+        tagged = raw.join(firsts, "src_order", "left")
+    else:
+        tagged = raw.withColumn("_first", F.lit(True))
 
     unknown = F.lit(config.UNKNOWN)
     borough = canonical_borough("borough")

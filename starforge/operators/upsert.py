@@ -26,7 +26,7 @@ UPDATED_COLUMNS = ("created_date", "closed_date", "complaint_type_id", "borough_
                    "location_type", "incident_zip", "latitude", "longitude", "status")
 
 
-def _max_id(df: DataFrame, col: str) -> int:
+def largest_id(df: DataFrame, col: str) -> int:
     """Largest id of a table (0 when empty); a single value brought to the driver."""
     v = df.agg(F.max(col)).first()[0]
     return int(v) if v is not None else 0
@@ -39,7 +39,7 @@ def extend_dimension(dim: DataFrame, kept: DataFrame, name_col: str, kept_col: s
     ``src_order``; ``extra`` maps further dimension columns to expressions of the name."""
     known = dim.select(F.col(name_col).alias(kept_col)).distinct()
     fresh = kept.join(known, kept_col, "left_anti").groupBy(kept_col).agg(F.min("src_order").alias("_first"))
-    top = _max_id(dim, id_col)
+    top = largest_id(dim, id_col)
     numbered = dense_ids(fresh, "_first", "_rank")
     members = numbered.select(
         (F.col("_rank") + F.lit(top)).cast("int").alias(id_col),
@@ -54,7 +54,7 @@ def extend_dates(dim: DataFrame, kept: DataFrame) -> DataFrame:
     days = kept.select(F.to_date("created_date").alias("full_date"), "src_order").where("full_date IS NOT NULL")
     fresh = days.join(dim.select("full_date"), "full_date", "left_anti").groupBy("full_date").agg(F.min("src_order").alias("_first"))
     numbered = dense_ids(fresh, ["_first", "full_date"], "_rank")
-    members = with_calendar(numbered.select((F.col("_rank") + _max_id(dim, "date_id")).cast("int").alias("date_id"), "full_date"))
+    members = with_calendar(numbered.select((F.col("_rank") + largest_id(dim, "date_id")).cast("int").alias("date_id"), "full_date"))
     return dim.unionByName(members.select(*dim.columns))
 
 
@@ -74,9 +74,12 @@ class UpsertResult:
     new_boroughs: DataFrame
 
 
-def upsert_requests(wh: Warehouse, kept: DataFrame) -> UpsertResult:
+def upsert_requests(wh: Warehouse, kept: DataFrame, last_request_id: int | None = None) -> UpsertResult:
     """Merge cleaned extract rows ``kept`` (one per unique_key) into ``wh``.
 
+    New requests are numbered after ``last_request_id``, by default the largest of the fact; pass it where
+    ``wh.fact`` holds only the rows that the extract can touch.
+
     ``kept`` feeds both dimension extensions and the fact merge, so it is
     computed once and checkpointed.
     """
@@ -100,7 +103,7 @@ def upsert_requests(wh: Warehouse, kept: DataFrame) -> UpsertResult:
         F.when(F.col("_hit"), F.col("_u_" + c)).otherwise(F.col(c)).alias(c) if c in UPDATED_COLUMNS else F.col(c)
         for c in fact.columns
     ])
-    top = _max_id(fact, "request_id")
+    top = largest_id(fact, "request_id") if last_request_id is None else last_request_id
     fresh = dense_ids(updates.join(keys, "unique_key", "left_anti"), "src_order", "_rank")
     appended = fresh.withColumn("request_id", F.col("_rank") + F.lit(top)).select(*fact.columns)
     return UpsertResult(merged.unionByName(appended), dim_ct, dim_b, extend_dates(wh.dim_date, kept), new_ct, new_b)

@@ -1,6 +1,7 @@
-"""Storage layouts of the fact table: for lookups by time, and by borough and complaint type.
+"""Storage layouts of the fact table: for lookups by time, by borough and complaint type
+together, and by any one of the three.
 
-The fact is written partitioned by creation year and month (rows without a
+For time ranges the fact is written partitioned by creation year and month (rows without a
 creation time land in the null partition) and sorted by creation time inside
 each file.  Rows are range-partitioned on creation time before the write, so a
 busy month is split across tasks instead of landing in one, and each task
@@ -13,7 +14,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.reports import slice_by_time
@@ -63,3 +66,44 @@ def lookup_requests(spark: SparkSession, path: str, borough_ids: list[int], comp
     stored = spark.read.parquet(path)
     return stored.where(F.col("stored_borough").isin(borough_ids) & F.col("borough_id").isin(borough_ids)
                         & F.col("complaint_type_id").isin(complaint_type_ids)).drop("stored_borough")
+
+
+INDEXED_COLUMNS = ("created_date", "borough_id", "complaint_type_id")
+BIN_BITS = 5
+
+
+def _bin(column: str, bounds: list, low: int, high: int) -> Column:
+    """Number of the bin that holds ``column``, found by halving ``bounds`` (nulls: the last bin)."""
+    if low == high:
+        return F.lit(low)
+    middle = (low + high) // 2
+    return F.when(F.col(column) <= F.lit(bounds[middle]), _bin(column, bounds, low, middle)) \
+        .otherwise(_bin(column, bounds, middle + 1, high))
+
+
+def curve_position(spread: DataFrame, columns: tuple[str, ...] = INDEXED_COLUMNS) -> Column:
+    """Position of a row on a Z-order curve through ``columns``.
+
+    Each column is cut into 32 bins of about equally many rows of ``spread``; the bits of the bin numbers take
+    turns, so rows close on the curve are close in every column.  Only the bin bounds come to the driver.
+    """
+    bins = 1 << BIN_BITS
+    shares = F.array(*(F.lit(i / bins) for i in range(1, bins)))
+    found = spread.agg(*(F.percentile_approx(c, shares).alias(c) for c in columns)).first()
+    numbers = [_bin(c, found[c], 0, bins - 1) if found[c] else F.lit(0) for c in columns]
+    bits = (F.shiftleft(F.shiftright(n, bit).bitwiseAND(F.lit(1)), bit * len(columns) + i)
+            for bit in range(BIN_BITS) for i, n in enumerate(numbers))
+    return reduce(Column.bitwiseOR, bits)
+
+
+def write_indexed_fact(fact: DataFrame, path: str, spread: DataFrame | None = None, rows_per_file: int = 2_000_000) -> None:
+    """Write ``fact`` once for lookups by creation time, by borough or by complaint type.
+
+    Files follow a curve through the three columns, so each file spans a small range of all of them and Spark
+    skips the files whose statistics rule a lookup out.  ``spread`` (default: ``fact``) shows how values are
+    distributed; an earlier version of the fact serves and is cheaper to read.
+    """
+    position = curve_position(fact if spread is None else spread)
+    order = ["_position", "created_date", "request_id"]
+    (fact.withColumn("_position", position).repartitionByRange(*order).sortWithinPartitions(*order).drop("_position")
+     .write.option("maxRecordsPerFile", rows_per_file).parquet(path))

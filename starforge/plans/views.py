@@ -1,15 +1,16 @@
 """The five standard report views, readable by name from Spark SQL.
 
-The star's tables are views over their Parquet folders, under fixed names, and the
-reports are SQL views over those names.  All are kept in the session's current
+Each view names the Parquet folders of one version of the star itself, so replacing it
+moves its fact and dimensions together: no reader ever joins tables of two versions, not
+even between the statements of a switch.  Views are kept in the session's current
 database, so later sessions on the same catalog read them by name.  A view stores its
-SQL, not its data: publishing a refreshed star only points the names at new folders.
+SQL, not its data: publishing another version writes no rows.
 Each report aggregates the fact by dimension id before joining the dimension.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,40 +18,35 @@ from pyspark.sql import functions as F
 
 from starforge.operators.arith import ratio_half_up
 
-TABLE_VIEWS = {
-    "service_requests": "sf_service_requests",
-    "dim_complaint_type": "sf_dim_complaint_type",
-    "dim_borough": "sf_dim_borough",
-    "dim_date": "sf_dim_date",
-}
+TABLES = ("service_requests", "dim_complaint_type", "dim_borough", "dim_date")
 
 REPORT_VIEWS = {
     "vw_borough_stats": """
         SELECT b.borough_name, SUM(f.n) AS total_requests
-        FROM (SELECT borough_id, COUNT(*) AS n FROM sf_service_requests GROUP BY borough_id) f
-        JOIN sf_dim_borough b ON f.borough_id = b.borough_id
+        FROM (SELECT borough_id, COUNT(*) AS n FROM {service_requests} GROUP BY borough_id) f
+        JOIN {dim_borough} b ON f.borough_id = b.borough_id
         GROUP BY b.borough_name""",
     "vw_category_stats": """
         SELECT c.category, SUM(f.n) AS total_requests
-        FROM (SELECT complaint_type_id, COUNT(*) AS n FROM sf_service_requests GROUP BY complaint_type_id) f
-        JOIN sf_dim_complaint_type c ON f.complaint_type_id = c.complaint_type_id
+        FROM (SELECT complaint_type_id, COUNT(*) AS n FROM {service_requests} GROUP BY complaint_type_id) f
+        JOIN {dim_complaint_type} c ON f.complaint_type_id = c.complaint_type_id
         GROUP BY c.category""",
     "vw_top_complaints": """
         SELECT c.complaint_type, SUM(f.n) AS total_requests
-        FROM (SELECT complaint_type_id, COUNT(*) AS n FROM sf_service_requests GROUP BY complaint_type_id) f
-        JOIN sf_dim_complaint_type c ON f.complaint_type_id = c.complaint_type_id
+        FROM (SELECT complaint_type_id, COUNT(*) AS n FROM {service_requests} GROUP BY complaint_type_id) f
+        JOIN {dim_complaint_type} c ON f.complaint_type_id = c.complaint_type_id
         GROUP BY c.complaint_type
         ORDER BY total_requests DESC, c.complaint_type
         LIMIT 10""",
     "vw_status_distribution": """
-        SELECT status, COUNT(*) AS total FROM sf_service_requests GROUP BY status""",
+        SELECT status, COUNT(*) AS total FROM {service_requests} GROUP BY status""",
     "vw_category_borough_matrix": """
         WITH cells AS (
           SELECT c.category, b.borough_name, SUM(f.n) AS n
-          FROM (SELECT borough_id, complaint_type_id, COUNT(*) AS n FROM sf_service_requests
+          FROM (SELECT borough_id, complaint_type_id, COUNT(*) AS n FROM {service_requests}
                 GROUP BY borough_id, complaint_type_id) f
-          JOIN sf_dim_borough b ON f.borough_id = b.borough_id
-          JOIN sf_dim_complaint_type c ON f.complaint_type_id = c.complaint_type_id
+          JOIN {dim_borough} b ON f.borough_id = b.borough_id
+          JOIN {dim_complaint_type} c ON f.complaint_type_id = c.complaint_type_id
           GROUP BY c.category, b.borough_name),
         members AS (SELECT collect_set(category) AS cats, collect_set(borough_name) AS boros FROM cells),
         grid AS (SELECT category, borough_name FROM members
@@ -61,13 +57,20 @@ REPORT_VIEWS = {
 }
 
 
+FLAT_VIEW = "vw_requests"
+FLAT_VIEW_SQL = """
+    SELECT f.*, b.borough_name, c.complaint_type, c.category
+    FROM {service_requests} f
+    LEFT JOIN {dim_borough} b ON f.borough_id = b.borough_id
+    LEFT JOIN {dim_complaint_type} c ON f.complaint_type_id = c.complaint_type_id"""
+
+
 def publish_views(spark: SparkSession, folders: Mapping[str, str]) -> list[str]:
-    """Create or replace the views of the star's tables (logical name -> Parquet path) and the five
-    report views; returns the names of the latter."""
-    for logical, view in TABLE_VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folders[logical]}`")
-    for name, sql in REPORT_VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
+    """Create or replace the five report views over the star in ``folders`` (table -> Parquet path) and
+    ``vw_requests``, the fact with its names, for queries of one's own; returns the names of the reports."""
+    tables = {t: f"parquet.`{folders[t]}`" for t in TABLES}
+    for name, sql in {**REPORT_VIEWS, FLAT_VIEW: FLAT_VIEW_SQL}.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql.format(**tables)}")
     return list(REPORT_VIEWS)
 
 
@@ -77,6 +80,13 @@ def view_row_counts(spark: SparkSession, views: list[str]) -> DataFrame:
     return spark.sql(" UNION ALL ".join(parts))
 
 
+def view_totals(spark: SparkSession, views: Iterable[str] = tuple(REPORT_VIEWS)) -> DataFrame:
+    """``view_name, row_count, requests`` of each report view; ``requests`` sums the view's counts."""
+    total = {v: "total" if v == "vw_status_distribution" else "total_requests" for v in views}
+    return spark.sql(" UNION ALL ".join(
+        f"SELECT '{v}' AS view_name, COUNT(*) AS row_count, COALESCE(SUM({total[v]}), 0) AS requests FROM {v}" for v in views))
+
+
 CHARTS = {
     "boroughs": ("vw_borough_stats", "borough_name", "total_requests"),
     "categories": ("vw_category_stats", "category", "total_requests"),

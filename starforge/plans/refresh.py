@@ -29,6 +29,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.operators.clean import normalize_columns
 from starforge.operators.keys import dense_ids
 from starforge.operators.quality import QualityError, failed_rules, quality_audit
 from starforge.operators.reports import Warehouse, table_row_counts
@@ -153,13 +154,13 @@ def write_version(spark: SparkSession, root: str, wh: Warehouse, extras: dict |
 def refresh_star(spark: SparkSession, staging: DataFrame, root: str, fail_on_violation: bool = True,
                  publish: bool = True, write_extract: bool = True) -> RefreshResult:
     """Clean ``staging``, build the star, validate it, write it as a new version and
-    publish it (report views and flat extract included).
+    publish it (report views and flat extract included).  Column names may be raw headers, such as ``Unique Key``.
 
     Validation reads the written tables before they are published.  With
     ``fail_on_violation`` a failed rule raises :class:`QualityError` and nothing is
     published, so the previous version stays current.
     """
-    star: Star = build_star(staging)
+    star: Star = build_star(normalize_columns(staging))
     audit = []
 
     def validate(written: Warehouse) -> dict[str, DataFrame]:

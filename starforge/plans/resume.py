@@ -17,7 +17,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.operators.clean import classify_staging, kept_rows
+from starforge.operators.clean import classify_staging, kept_rows, normalize_columns
 from starforge.operators.reports import Warehouse
 from starforge.operators.star import build_dim_borough, build_dim_complaint_type, build_dim_date, build_fact
 from starforge.plans import export, layout
@@ -61,6 +61,7 @@ def refresh_in_steps(spark: SparkSession, staging: DataFrame, root: str, publish
     that of ``refresh_star``.  It is published after the last step, when the iterator is exhausted; a run that
     stops earlier leaves the previous star current and its finished steps to the next run.
     """
+    staging = normalize_columns(staging)
     finished = read_journal(spark, root)
     run = 1 + max((s.run for s in finished), default=0)
 

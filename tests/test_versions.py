@@ -121,3 +121,12 @@ def test_profile_of_empty_and_missing_columns(spark):
         [(1, "x", None), (2, "X", " N/A "), (3, "\U0001f600", "")], schema)).collect()}
     assert rows == {"a": (0, 3, 1, "X", 1), "b": (3, 0, None, None, 0)}
     assert [tuple(r)[1:] for r in profile_columns(spark.createDataFrame([], schema)).collect()] == [(0, 0, None, None, 0)] * 2
+
+
+def test_a_refresh_takes_raw_headers(spark, odd):
+    staging = read_table(spark, odd, "request_staging")
+    raw = staging.toDF(*(f" {c.replace('_', ' ').title()} " for c in staging.columns))
+    plain, headed = (refresh_star(spark, df, scratch_path(spark, "headers"), publish=False, write_extract=False) for df in (staging, raw))
+    assert same(plain.warehouse.fact, headed.warehouse.fact)
+    with pytest.raises(ValueError):
+        refresh_star(spark, staging.withColumn("Unique Key", F.lit("1")), scratch_path(spark, "clash"), publish=False)

@@ -35,16 +35,21 @@ def _calendar(df: DataFrame, ts: str) -> DataFrame:
     })
 
 
-def _bins(train: DataFrame, categorical: list[str]) -> int:
-    """Enough split bins for every category, one for unseen ones included."""
-    most = max(train.agg(*[F.count_distinct(c) for c in categorical]).first())
-    return max(256, most + 2)
+def _fit(train: DataFrame, categorical: list[str], numeric: list[str], trees) -> PipelineModel:
+    """Fit ``trees`` to the rows of ``train``.
 
-
-def _pipeline(categorical: list[str], numeric: list[str], estimator) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=c + "_ix", handleInvalid="keep") for c in categorical]
-    assembler = VectorAssembler(inputCols=[c + "_ix" for c in categorical] + numeric, outputCol="features")
-    return Pipeline(stages=[*indexers, assembler, estimator])
+    Training passes over its input many times.  Rows that are equal in every feature and in the label
+    therefore count as one row with their number as its weight, which gives the same trees.
+    """
+    indexed = [c + "_ix" for c in categorical]
+    indexer = StringIndexer(inputCols=categorical, outputCols=indexed, handleInvalid="keep").fit(train)
+    label = trees.getLabelCol()
+    weighted = indexer.transform(train).groupBy(*indexed, *numeric, label).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    assembler = VectorAssembler(inputCols=indexed + numeric, outputCol="features")
+    # enough split bins for every category, one for unseen ones included
+    bins = max(256, *(len(labels) + 2 for labels in indexer.labelsArray))
+    model = trees.copy({trees.maxBins: bins, trees.weightCol: "weight"}).fit(assembler.transform(materialize(weighted)))
+    return PipelineModel(stages=[indexer, assembler, model])
 
 
 @dataclass
@@ -76,9 +81,9 @@ def closure_time_model(fact: DataFrame, split: dt.datetime = dt.datetime(2024, 1
     lo, hi = F.lit(split).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
     train = rows.where(F.col("created_date") < lo)
     test = rows.where((F.col("created_date") >= lo) & (F.col("created_date") < hi))
-    gbt = GBTRegressor(labelCol="label", featuresCol="features", maxDepth=5, maxIter=40, maxBins=_bins(train, ["complaint_type", "borough"]),
-                       lossType="absolute", stepSize=0.2, seed=17)
-    model = _pipeline(["complaint_type", "borough"], ["hour", "weekday", "month"], gbt).fit(train)
+    gbt = GBTRegressor(labelCol="label", featuresCol="features", maxDepth=5, maxIter=40, lossType="absolute",
+                       stepSize=0.2, seed=17)
+    model = _fit(train, ["complaint_type", "borough"], ["hour", "weekday", "month"], gbt)
     scored = model.transform(test)
     median = train.approxQuantile("label", [0.5], 0.0001)[0]
     err = scored.agg(
@@ -107,25 +112,25 @@ def closure_within_week_classifier(kept: DataFrame, horizon_days: int = 7, test_
     the ROC curve.  Returns ``src_order, created_date, actual, probability,
     predicted`` for the held-out requests.
     """
+    # cleaning costs far more than any later step, and each of those reads its rows anew
+    kept = materialize(kept.select(
+        "src_order", "created_date", "closed_date", "complaint_type", "borough",
+        upper_or_unknown("agency").alias("agency"), upper_or_unknown("open_data_channel_type").alias("channel")))
     newest = kept.agg(F.max("created_date")).first()[0]
     horizon = horizon_days * 24.0
     hours = hours_between("created_date", "closed_date")
     closed_ok = F.col("closed_date").isNotNull() & (F.col("closed_date") >= F.col("created_date"))
     known = closed_ok | (F.col("created_date") < F.lit(newest - dt.timedelta(days=horizon_days)))
     rows = kept.where(known).select(
-        "src_order", "created_date", "complaint_type", "borough",
-        upper_or_unknown("agency").alias("agency"),
-        upper_or_unknown("open_data_channel_type").alias("channel"),
+        "src_order", "created_date", "complaint_type", "borough", "agency", "channel",
         F.when(closed_ok & (hours <= horizon), 1.0).otherwise(0.0).alias("label"),
     )
     rows = _calendar(rows, "created_date")
     t = F.unix_micros(wall_clock_instant("created_date"))
     cut_value = rows.select(t.alias("t")).approxQuantile("t", [1 - test_share], 0.001)[0]
     train, test = rows.where(t < cut_value), rows.where(t >= cut_value)
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxDepth=4, maxIter=20, seed=17,
-                        maxBins=_bins(train, ["complaint_type", "borough", "agency", "channel"]))
-    model = _pipeline(["complaint_type", "borough", "agency", "channel"], ["hour", "weekday", "month"],
-                      gbt).fit(train)
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxDepth=4, maxIter=20, seed=17)
+    model = _fit(train, ["complaint_type", "borough", "agency", "channel"], ["hour", "weekday", "month"], gbt)
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
     base_rate = train.agg(F.avg("label")).first()[0]

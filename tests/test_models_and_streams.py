@@ -112,6 +112,25 @@ def test_within_week_classifier_learns_a_clear_signal(spark):
     assert sum(r.actual == r.predicted for r in preds) / len(preds) > 0.9
 
 
+def test_within_week_classifier_computes_its_input_once(spark):
+    # made-up requests; the column counts how often its rows are computed
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(agency):
+        computed.add(1)
+        return agency
+
+    created = F.lit(dt.datetime(2023, 1, 1)).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.col("id").cast("int"))
+    kept = spark.range(400).select(
+        F.col("id").alias("src_order"), created.alias("created_date"),
+        (created + F.make_dt_interval((F.col("id") % 12).cast("int"))).alias("closed_date"),
+        F.concat(F.lit("T"), F.col("id") % 3).alias("complaint_type"), F.lit("Queens").alias("borough"),
+        counted(F.lit("X")).alias("agency"), F.lit("ONLINE").alias("open_data_channel_type"))
+    assert models.closure_within_week_classifier(kept).predictions.count() > 0
+    assert computed.value == 400
+
+
 def test_hourly_windows_match_exact_counts_for_in_order_feed(spark):
     from starforge.streaming import hourly
 

@@ -9,6 +9,7 @@ from starforge.operators import models
 from starforge.operators.feed import dedup_feed
 from starforge.session import read_table, scratch_path
 from starforge.streaming import csv_drop, status_state
+from starforge.streaming.sinks import committed_attempts
 
 
 def test_closure_time_model_beats_the_median(spark, sf001):
@@ -90,6 +91,21 @@ def test_csv_landing_stream_picks_up_new_files_once(spark, tmp_path):
     assert [(r.file_name, r.line_no) for r in csv_drop.read_malformed(spark, bad).collect()] == [("b.csv", 4)]
 
 
+def test_csv_landing_stream_takes_small_files_together(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    base = scratch_path(spark, "csv-batches-test")
+    out, bad, ckpt = f"{base}/rows", f"{base}/bad", f"{base}/ckpt"
+    # made-up export files whose headers differ
+    for i in range(6):
+        (landing / f"{i}.csv").write_text(f"Unique Key,Borough\n{i},B{i}\n" if i % 2 else f"Borough,Unique Key\nB{i},{i}\n{i}\n")
+    csv_drop.start_csv_drop_stream(spark, str(landing), out, bad, ckpt).awaitTermination()
+    rows = csv_drop.read_ingested(spark, out).collect()
+    assert sorted((r.file_name, r.unique_key, r.borough) for r in rows) == [(f"{i}.csv", str(i), f"B{i}") for i in range(6)]
+    assert sorted((r.file_name, r.line_no) for r in csv_drop.read_malformed(spark, bad).collect()) == [(f"{i}.csv", 3) for i in (0, 2, 4)]
+    assert len(committed_attempts(spark, out)) == 1
+
+
 def test_within_week_classifier_learns_a_clear_signal(spark):
     # made-up requests: type A always closes within hours, type B takes weeks
     import random

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions import normalize_address
 from starforge.operators.graph import connected_components
-from starforge.operators.sequence import sessionize
+from starforge.operators.sequence import in_sessions, session_slices
 from starforge.session import materialize
 
 
@@ -18,36 +20,30 @@ def duplicate_incident_groups(kept: DataFrame, window_seconds: int = 3600) -> Da
     an address, or share a complaint type and coordinates rounded to 4 decimals.
     Within one address (or type and place), sorting by time makes every link a
     chain of consecutive links, so the linked sets are the runs of rows with gaps
-    of at most ``window_seconds`` (``sessionize``), and no pairs are enumerated.
-    Groups are the connected components of runs that share a request.
+    of at most ``window_seconds`` (``session_slices``), and no pairs are enumerated.
+    A run is named by one of its requests.  Groups are the connected components of
+    runs that share a request; runs of a single request link nothing and are left out.
     """
-    # the narrow projection feeds two numberings; compute it once
+    # the narrow projection feeds two kinds of runs; compute it once
     rows = materialize(kept.select(
         "src_order", "created_date", "complaint_type",
         normalize_address("incident_address").alias("address"),
         F.round(F.col("latitude").cast("decimal(38,20)"), 4).alias("lat4"),
         F.round(F.col("longitude").cast("decimal(38,20)"), 4).alias("lon4"),
     ))
-    by_address = sessionize(
-        rows.where(F.col("address").isNotNull()).select("address", "created_date", "src_order"),
-        ["address"], "created_date", "src_order", window_seconds,
-    ).select("src_order", (F.col("session") * 2).alias("a"))
-    by_place = sessionize(
-        rows.where(F.col("lat4").isNotNull() & F.col("lon4").isNotNull())
-        .select("complaint_type", "lat4", "lon4", "created_date", "src_order"),
-        ["complaint_type", "lat4", "lon4"], "created_date", "src_order", window_seconds,
-    ).select("src_order", (F.col("session") * 2 + 1).alias("g"))
-    member = by_address.join(by_place, "src_order", "full")
-    nodes = member.select(F.coalesce("a", "g").alias("node")).unionByName(
-        member.where(F.col("a").isNotNull() & F.col("g").isNotNull()).select(F.col("g").alias("node")))
-    edges = member.where(F.col("a").isNotNull() & F.col("g").isNotNull()).select(
-        F.col("a").alias("src"), F.col("g").alias("dst")).distinct()
-    comps = connected_components(nodes, edges)
-    labelled = member.select("src_order", F.coalesce("a", "g").alias("node")).join(comps, "node")
+    member = rows
+    for run, keys in (("a", ["address"]), ("g", ["complaint_type", "lat4", "lon4"])):
+        located = reduce(Column.__and__, (F.col(k).isNotNull() for k in keys if k != "complaint_type"))
+        slices = session_slices(rows.where(located), keys, "created_date", "src_order", window_seconds, run)
+        member = in_sessions(member, slices.where(F.col(f"{run}_rows") > 1), keys, "created_date", window_seconds)
+    member = materialize(member.where("a IS NOT NULL OR g IS NOT NULL").select("src_order", "a", "g"))
+    edges = member.where("a != g").select(F.col("a").alias("src"), F.col("g").alias("dst")).distinct()
+    comps = connected_components(edges.select(F.explode(F.array("src", "dst")).alias("node")), edges)
+    labelled = member.select("src_order", F.coalesce("a", "g").alias("node")).join(comps, "node", "left").select(
+        "src_order", F.coalesce("component", "node").alias("component"))
     sizes = labelled.groupBy("component").agg(
         F.min("src_order").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
-    return labelled.join(sizes.where(F.col("group_size") >= 2), "component").select(
-        "src_order", "group_id", "group_size")
+    return labelled.join(sizes, "component").select("src_order", "group_id", "group_size")
 
 
 def _cell_id(y, x):

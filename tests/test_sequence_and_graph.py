@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.graph import connected_components, merge_components
 from starforge.operators.incidents import duplicate_incident_groups
-from starforge.operators.sequence import sessionize, with_previous
+from starforge.operators.sequence import session_slices, sessionize, with_previous
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -57,6 +57,17 @@ def test_sessions_match_python(spark):
     assert sorted(map(sorted, got.values())) == sorted(map(sorted, want))
 
 
+def test_sessions_of_a_busy_group_stay_few_rows(spark):
+    # made-up requests of one place: 500 within two hours, one exactly an hour after them, one just over an hour later
+    times = [T0 + dt.timedelta(seconds=14.4 * i) for i in range(500)]
+    times.append(times[-1] + dt.timedelta(hours=1))
+    times.append(times[-1] + dt.timedelta(hours=1, microseconds=1))
+    df = spark.createDataFrame([(i, "HOT", t) for i, t in enumerate(times)], "id long, key string, t timestamp_ntz")
+    slices = session_slices(df, ["key"], "t", "id", 3600).collect()
+    assert len(slices) == 4
+    assert {(r.session, r.session_rows) for r in slices} == {(0, 501), (501, 1)}
+
+
 def test_connected_components_on_chains(spark):
     edges = [(i, i + 1) for i in range(0, 40)] + [(100, 101), (102, 101), (200, 200)]
     nodes = sorted({x for e in edges for x in e} | {300})

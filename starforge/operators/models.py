@@ -39,16 +39,21 @@ def _fit(train: DataFrame, categorical: list[str], numeric: list[str], trees) ->
     """Fit ``trees`` to the rows of ``train``.
 
     Training passes over its input many times.  Rows that are equal in every feature and in the label
-    therefore count as one row with their number as its weight, which gives the same trees.
+    therefore count as one row with their number as its weight.  The trees are the same, save where rounding
+    decides between equally good splits.
     """
     indexed = [c + "_ix" for c in categorical]
     indexer = StringIndexer(inputCols=categorical, outputCols=indexed, handleInvalid="keep").fit(train)
     label = trees.getLabelCol()
-    weighted = indexer.transform(train).groupBy(*indexed, *numeric, label).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    rows = indexer.transform(train).select(*indexed, *numeric, label)
+    weighted = materialize(rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).cast("double").alias("weight")))
     assembler = VectorAssembler(inputCols=indexed + numeric, outputCol="features")
     # enough split bins for every category, one for unseen ones included
     bins = max(256, *(len(labels) + 2 for labels in indexer.labelsArray))
-    model = trees.copy({trees.maxBins: bins, trees.weightCol: "weight"}).fit(assembler.transform(materialize(weighted)))
+    if weighted.count() < bins:
+        # the number of training rows limits the bins, which must hold every category
+        weighted = materialize(rows.withColumn("weight", F.lit(1.0)))
+    model = trees.copy({trees.maxBins: bins, trees.weightCol: "weight"}).fit(assembler.transform(weighted))
     return PipelineModel(stages=[indexer, assembler, model])
 
 

@@ -147,6 +147,18 @@ def test_within_week_classifier_computes_its_input_once(spark):
     assert computed.value == 400
 
 
+def test_within_week_classifier_takes_requests_that_differ_in_type_only(spark):
+    # made-up requests of one hour; even types close within an hour, odd ones after 20 days
+    created = F.lit(dt.datetime(2023, 1, 1)).cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("id").cast("decimal(18,6)"))
+    kept = spark.range(1000).select(
+        F.col("id").alias("src_order"), created.alias("created_date"),
+        (created + F.make_dt_interval((F.col("id") % 2 * 20).cast("int"), F.lit(1))).alias("closed_date"),
+        F.concat(F.lit("T"), F.col("id") % 50).alias("complaint_type"), F.lit("Queens").alias("borough"),
+        F.lit("X").alias("agency"), F.lit("ONLINE").alias("open_data_channel_type"))
+    rows = models.closure_within_week_classifier(kept).predictions.collect()
+    assert rows and all(r.actual == r.predicted for r in rows)
+
+
 def test_hourly_windows_match_exact_counts_for_in_order_feed(spark):
     from starforge.streaming import hourly
 
